@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ruralcast.session import ship_package
+
 _LATIN1_ONLY = r"^[\x00-\xff]*$"
 _ASCII_SPACE = " \t\n\r\f\v"
 
@@ -43,6 +45,7 @@ def normalize_label_column(df: DataFrame, column: str) -> DataFrame:
     is handled by JVM expressions, and only the remainder goes through the
     Arrow-batched Python function.
     """
+    ship_package(df.sparkSession)
     c = F.col(column)
     simple = c.isNull() | c.rlike(_LATIN1_ONLY)
     fast = df.filter(simple).withColumn(column, _jvm_normalize(c))
@@ -52,4 +55,5 @@ def normalize_label_column(df: DataFrame, column: str) -> DataFrame:
 
 def normalize_small_label_column(df: DataFrame, column: str) -> DataFrame:
     """Normalize ``column`` on a frame that is already small, such as a pre-aggregate."""
+    ship_package(df.sparkSession)
     return df.withColumn(column, _normalize_udf(F.col(column)))

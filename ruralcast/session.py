@@ -64,3 +64,38 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run Python on executors (pandas UDFs) call this. It zips
+    the package into the shared work folder and registers the archive with
+    ``addPyFile``, once per application. Deployments that install the package
+    on every executor, or submit it with ``--py-files``, lose nothing by it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import ruralcast
+    pkg_dir = os.path.dirname(os.path.abspath(ruralcast.__file__))
+    base = work_dir(spark)
+    if "://" in base and not base.startswith("file://"):
+        raise RuntimeError("submit the ruralcast package with --py-files when the work folder is not a local path")
+    target_dir = os.path.join(base.removeprefix("file://"), "_lib", sc.applicationId)
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, "ruralcast.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
