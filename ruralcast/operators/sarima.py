@@ -130,6 +130,20 @@ def arma_polys(spec: Spec, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -ar[:, 1:], ma
 
 
+_INDICATORS: dict[int, np.ndarray] = {}
+
+
+def _lag_indicators(pa: int) -> np.ndarray:
+    """``E[i-1, k, |k - i|] = 1``: where coefficient ``a_i`` enters row ``k`` of the autocovariance system."""
+    if pa not in _INDICATORS:
+        e = np.zeros((pa, pa + 1, pa + 1))
+        for i in range(1, pa + 1):
+            for k in range(pa + 1):
+                e[i - 1, k, abs(k - i)] += 1.0
+        _INDICATORS[pa] = e
+    return _INDICATORS[pa]
+
+
 def autocovariances(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Autocovariances ``γ(0..n-1)`` of the ARMA process with unit innovation variance."""
     bsz, pa = a.shape
@@ -147,11 +161,7 @@ def autocovariances(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         rhs[:, k] = np.sum(b[:, k:] * psi[:, :qb + 1 - k], axis=1)
     gamma = np.zeros((bsz, max(n, pa + 1)))
     if pa:
-        m = np.zeros((bsz, pa + 1, pa + 1))
-        for k in range(pa + 1):
-            m[:, k, k] += 1.0
-            for i in range(1, pa + 1):
-                m[:, k, abs(k - i)] -= a[:, i - 1]
+        m = np.eye(pa + 1)[None, :, :] - np.einsum("bi,ikl->bkl", a, _lag_indicators(pa))
         gamma[:, :pa + 1] = np.linalg.solve(m, rhs[:, :pa + 1, None])[:, :, 0]
         for k in range(pa + 1, gamma.shape[1]):
             gamma[:, k] = np.sum(a * gamma[:, k - 1::-1][:, :pa], axis=1) + rhs[:, k]
@@ -172,20 +182,31 @@ class Innovations:
     scale: np.ndarray       # prediction variances divided by sigma2 (B, n)
 
 
-def _cholesky(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Batched Cholesky; rows that are not positive definite are flagged instead of raising."""
-    try:
-        return np.linalg.cholesky(cov), np.ones(cov.shape[0], dtype=bool)
-    except np.linalg.LinAlgError:
-        out = np.zeros_like(cov)
-        ok = np.zeros(cov.shape[0], dtype=bool)
-        for i in range(cov.shape[0]):
-            try:
-                out[i] = np.linalg.cholesky(cov[i])
-                ok[i] = True
-            except np.linalg.LinAlgError:
-                out[i] = np.eye(cov.shape[1])
-        return out, ok
+def durbin_levinson(gamma: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One-step prediction errors and variances of ``y`` given its autocovariances, for each row.
+
+    The Durbin-Levinson recursion solves the Toeplitz prediction equations of
+    every order in O(n^2), which equals a Cholesky factorization of the
+    covariance matrix. Rows whose covariance is not positive definite are
+    flagged.
+    """
+    bsz, n = y.shape
+    v = np.empty((bsz, n))
+    e = np.empty((bsz, n))
+    phi = np.zeros((bsz, n))
+    v[:, 0] = gamma[:, 0]
+    e[:, 0] = y[:, 0]
+    ok = gamma[:, 0] > 0
+    for t in range(1, n):
+        prev = phi[:, :t - 1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            kappa = (gamma[:, t] - np.einsum("bj,bj->b", prev, gamma[:, t - 1:0:-1])) / v[:, t - 1]
+        phi[:, :t - 1] = prev - kappa[:, None] * prev[:, ::-1]
+        phi[:, t - 1] = kappa
+        v[:, t] = v[:, t - 1] * (1.0 - kappa * kappa)
+        ok &= np.isfinite(kappa) & (v[:, t] > 0)
+        e[:, t] = y[:, t] - np.einsum("bj,bj->b", phi[:, :t], y[:, t - 1::-1])
+    return e, v, ok
 
 
 def innovations(spec: Spec, params: np.ndarray, y: np.ndarray) -> Innovations:
@@ -193,18 +214,13 @@ def innovations(spec: Spec, params: np.ndarray, y: np.ndarray) -> Innovations:
     bsz, n = y.shape
     a, b = arma_polys(spec, params)
     gamma = autocovariances(a, b, n)
-    idx = np.abs(np.arange(n)[:, None] - np.arange(n)[None, :])
-    chol, ok = _cholesky(gamma[:, idx])
-    z = np.zeros_like(y)
-    for i in range(n):
-        z[:, i] = (y[:, i] - np.einsum("bj,bj->b", chol[:, i, :i], z[:, :i])) / chol[:, i, i]
-    diag = np.diagonal(chol, axis1=1, axis2=2)
-    ssq = np.sum(z * z, axis=1)
+    errors, scale, ok = durbin_levinson(gamma, y)
     with np.errstate(divide="ignore", invalid="ignore"):
+        ssq = np.sum(errors * errors / scale, axis=1)
         sigma2 = ssq / n
-        loglik = -0.5 * n * (LOG_2PI + np.log(sigma2) + 1.0) - np.sum(np.log(diag), axis=1)
+        loglik = -0.5 * n * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * np.sum(np.log(scale), axis=1)
     loglik = np.where(ok & np.isfinite(loglik), loglik, -np.inf)
-    return Innovations(loglik, sigma2, diag * z, diag * diag)
+    return Innovations(loglik, sigma2, errors, scale)
 
 
 def concentrated_loglik(spec: Spec, u: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -221,15 +237,42 @@ def _grid(k: int) -> np.ndarray:
     return np.stack([m.ravel() for m in mesh], axis=1)
 
 
-def maximize(spec: Spec, y: np.ndarray, max_iter: int = 60, h: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Unconstrained estimates (B, k) and their log-likelihoods (B,)."""
+def _derivatives(f, u: np.ndarray, fu: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray]:
+    """Central-difference gradient and Hessian of ``f`` at ``u`` for every row."""
+    bsz, k = u.shape
+    eye = np.eye(k)
+    grad = np.zeros((bsz, k))
+    hess = np.zeros((bsz, k, k))
+    for i in range(k):
+        fp, fm = f(u + h * eye[i]), f(u - h * eye[i])
+        grad[:, i] = (fp - fm) / (2 * h)
+        hess[:, i, i] = (fp - 2 * fu + fm) / (h * h)
+    for i in range(k):
+        for j in range(i + 1, k):
+            e, g = h * (eye[i] + eye[j]), h * (eye[i] - eye[j])
+            hess[:, i, j] = hess[:, j, i] = (f(u + e) - f(u + g) - f(u - g) + f(u - e)) / (4 * h * h)
+    bad = ~np.isfinite(grad).all(axis=1) | ~np.isfinite(hess).all(axis=(1, 2))
+    grad[bad], hess[bad] = 0.0, -eye
+    return grad, hess
+
+
+def maximize(spec: Spec, y: np.ndarray, max_iter: int = 40, h: float = 1e-4,
+             tol: float = 1e-7) -> tuple[np.ndarray, np.ndarray]:
+    """Unconstrained estimates (B, k) and their log-likelihoods (B,).
+
+    Starts every series from the best point of a grid, then takes damped
+    Newton steps (Levenberg-Marquardt on the Hessian) on the series that are
+    still improving; a series stops once a step gains less than ``tol`` in
+    log-likelihood (Newton's last gain bounds the remaining distance to the
+    maximum near an interior optimum; at the boundary of the stationary or
+    invertible region the gains shrink geometrically).
+    """
     bsz, k = y.shape[0], spec.k
-    f = lambda u: concentrated_loglik(spec, u, y)
     best_u = np.zeros((bsz, k))
     best_f = np.full(bsz, -np.inf)
     for point in _grid(k):
         u = np.broadcast_to(point, (bsz, k)).copy()
-        val = f(u)
+        val = concentrated_loglik(spec, u, y)
         better = val > best_f
         best_u[better], best_f[better] = u[better], val[better]
     u, fu = best_u, best_f
@@ -237,46 +280,37 @@ def maximize(spec: Spec, y: np.ndarray, max_iter: int = 60, h: float = 1e-4) ->
     eye = np.eye(k)
     active = np.isfinite(fu)
     for _ in range(max_iter):
-        if not active.any():
+        idx = np.flatnonzero(active)
+        if idx.size == 0:
             break
-        grad = np.zeros((bsz, k))
-        hess = np.zeros((bsz, k, k))
-        fp, fm = np.zeros((bsz, k)), np.zeros((bsz, k))
-        for i in range(k):
-            fp[:, i] = f(u + h * eye[i])
-            fm[:, i] = f(u - h * eye[i])
-            grad[:, i] = (fp[:, i] - fm[:, i]) / (2 * h)
-            hess[:, i, i] = (fp[:, i] - 2 * fu + fm[:, i]) / (h * h)
-        for i in range(k):
-            for j in range(i + 1, k):
-                e = h * (eye[i] + eye[j])
-                g = h * (eye[i] - eye[j])
-                v = (f(u + e) - f(u + g) - f(u - g) + f(u - e)) / (4 * h * h)
-                hess[:, i, j] = hess[:, j, i] = v
-        bad = ~np.isfinite(grad).all(axis=1) | ~np.isfinite(hess).all(axis=(1, 2))
-        grad[bad], hess[bad] = 0.0, -eye
-        moved = np.zeros(bsz, dtype=bool)
+        ya = y[idx]
+        f = lambda v: concentrated_loglik(spec, v, ya)
+        ua, fa, la = u[idx], fu[idx], lam[idx]
+        grad, hess = _derivatives(f, ua, fa, h)
+        scale = np.abs(np.diagonal(hess, axis1=1, axis2=2)).max(axis=1) + 1.0
+        pending = np.ones(idx.size, dtype=bool)
+        gain = np.zeros(idx.size)
         for _attempt in range(8):
-            scale = np.abs(np.diagonal(hess, axis1=1, axis2=2)).max(axis=1) + 1.0
-            system = -hess + (lam * scale)[:, None, None] * eye
+            rows = np.flatnonzero(pending)
+            if rows.size == 0:
+                break
+            system = -hess[rows] + (la[rows] * scale[rows])[:, None, None] * eye
             try:
-                step = np.linalg.solve(system, grad[:, :, None])[:, :, 0]
+                step = np.linalg.solve(system, grad[rows][:, :, None])[:, :, 0]
             except np.linalg.LinAlgError:
-                step = grad / scale[:, None]
-            step = np.clip(step, -2.0, 2.0)
-            cand = np.clip(u + step, -12.0, 12.0)
-            fc = f(cand)
-            accept = active & ~moved & np.isfinite(fc) & (fc >= fu - 1e-12)
-            improve = accept & (fc > fu)
-            u[accept], fu[accept] = cand[accept], fc[accept]
-            lam[accept] = np.maximum(lam[accept] / 10.0, 1e-9)
-            lam[active & ~moved & ~accept] *= 10.0
-            moved |= accept
-            if (moved | ~active).all():
-                break
-            _ = improve
-        step_small = np.abs(grad).max(axis=1) < 1e-7
-        active &= ~step_small
+                step = grad[rows] / scale[rows][:, None]
+            cand = np.clip(ua[rows] + np.clip(step, -2.0, 2.0), -12.0, 12.0)
+            fc = concentrated_loglik(spec, cand, ya[rows])
+            ok = np.isfinite(fc) & (fc >= fa[rows])
+            acc = rows[ok]
+            gain[acc] = fc[ok] - fa[acc]
+            ua[acc], fa[acc] = cand[ok], fc[ok]
+            la[acc] = np.maximum(la[acc] / 10.0, 1e-9)
+            la[rows[~ok]] *= 10.0
+            pending[acc] = False
+        u[idx], fu[idx], lam[idx] = ua, fa, la
+        # stop rows that could not improve, or improved by less than tol
+        active[idx] = ~pending & (gain > tol)
     return u, fu
 
 

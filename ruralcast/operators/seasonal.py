@@ -114,7 +114,7 @@ FIT_SCHEMA = T.StructType([
     T.StructField("errors", T.ArrayType(T.DoubleType())),
     T.StructField("scale", T.ArrayType(T.DoubleType())),
 ])
-_CHUNK = 256
+_CHUNK = 512
 
 
 def _fit_frame(ys, models, with_se: bool):
