@@ -256,13 +256,27 @@ def _derivatives(f, u: np.ndarray, fu: np.ndarray, h: float) -> tuple[np.ndarray
     return grad, hess
 
 
-def maximize(spec: Spec, y: np.ndarray, max_iter: int = 40, h: float = 1e-4,
-             tol: float = 1e-7) -> tuple[np.ndarray, np.ndarray]:
+def _ascent_step(hess: np.ndarray, grad: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    """Saddle-free Newton step: the Hessian's eigenvalues by absolute value, plus damping.
+
+    Where the log-likelihood is concave this is the damped Newton step; on
+    ridges and near saddle points, common for ARMA likelihoods, it still
+    points uphill instead of stalling.
+    """
+    w, v = np.linalg.eigh(-hess)
+    w = np.abs(w)
+    floor = 1e-8 * np.maximum(w.max(axis=1, keepdims=True), 1.0)
+    inv = 1.0 / (np.maximum(w, floor) + damping[:, None])
+    coords = np.einsum("bji,bj->bi", v, grad) * inv
+    return np.einsum("bij,bj->bi", v, coords)
+
+
+def maximize(spec: Spec, y: np.ndarray, max_iter: int = 60, h: float = 1e-4,
+             tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
     """Unconstrained estimates (B, k) and their log-likelihoods (B,).
 
     Starts every series from the best point of a grid, then takes damped
-    Newton steps (Levenberg-Marquardt on the Hessian) on the series that are
-    still improving; a series stops once a step gains less than ``tol`` in
+    saddle-free Newton steps on the series that are still improving; a series stops once a step gains less than ``tol`` in
     log-likelihood (Newton's last gain bounds the remaining distance to the
     maximum near an interior optimum; at the boundary of the stationary or
     invertible region the gains shrink geometrically).
@@ -277,7 +291,6 @@ def maximize(spec: Spec, y: np.ndarray, max_iter: int = 40, h: float = 1e-4,
         best_u[better], best_f[better] = u[better], val[better]
     u, fu = best_u, best_f
     lam = np.full(bsz, 1e-3)
-    eye = np.eye(k)
     active = np.isfinite(fu)
     for _ in range(max_iter):
         idx = np.flatnonzero(active)
@@ -294,11 +307,7 @@ def maximize(spec: Spec, y: np.ndarray, max_iter: int = 40, h: float = 1e-4,
             rows = np.flatnonzero(pending)
             if rows.size == 0:
                 break
-            system = -hess[rows] + (la[rows] * scale[rows])[:, None, None] * eye
-            try:
-                step = np.linalg.solve(system, grad[rows][:, :, None])[:, :, 0]
-            except np.linalg.LinAlgError:
-                step = grad[rows] / scale[rows][:, None]
+            step = _ascent_step(hess[rows], grad[rows], la[rows] * scale[rows])
             cand = np.clip(ua[rows] + np.clip(step, -2.0, 2.0), -12.0, 12.0)
             fc = concentrated_loglik(spec, cand, ya[rows])
             ok = np.isfinite(fc) & (fc >= fa[rows])

@@ -161,16 +161,16 @@ def fit_models(arrays: DataFrame, keys: list[str], models: list[str], with_std_e
     """Fit every model of ``models`` to every series; one row per key and model.
 
     ``arrays`` holds ``keys``, ``periods`` and ``y`` (see ``series_arrays``).
-    Series are spread over a fixed number of tasks first, so that fitting,
-    which is CPU-bound, uses the whole cluster however small the input is in
-    bytes. A failed or constant series gets status 'failed' and NULL results
+    Series are spread over one task per core first, so that fitting, which
+    is CPU-bound, uses the whole cluster however small the input is in bytes,
+    and each task fits as large a batch of series as possible at once. A failed or constant series gets status 'failed' and NULL results
     and never stops the others.
     """
     for m in models:
         sm.parse_spec(m)
     spark = arrays.sparkSession
     ship_package(spark)
-    tasks = max(spark.sparkContext.defaultParallelism * 2, 1)
+    tasks = max(spark.sparkContext.defaultParallelism, 1)
     spread = arrays.repartition(tasks, *keys) if keys else arrays.repartition(tasks)
     per_model = spread.select(*keys, "periods", "y", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
     fit = (_fit_se_udf if with_std_errors else _fit_udf)
