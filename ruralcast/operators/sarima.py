@@ -237,20 +237,26 @@ def _grid(k: int) -> np.ndarray:
     return np.stack([m.ravel() for m in mesh], axis=1)
 
 
-def _derivatives(f, u: np.ndarray, fu: np.ndarray, h: float) -> tuple[np.ndarray, np.ndarray]:
-    """Central-difference gradient and Hessian of ``f`` at ``u`` for every row."""
+def _derivatives(spec: Spec, u: np.ndarray, fu: np.ndarray, y: np.ndarray,
+                 h: float) -> tuple[np.ndarray, np.ndarray]:
+    """Central-difference gradient and Hessian at ``u`` for every row, in one stacked evaluation."""
     bsz, k = u.shape
     eye = np.eye(k)
+    offsets = [h * eye[i] for i in range(k)] + [-h * eye[i] for i in range(k)]
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    for i, j in pairs:
+        offsets += [h * (eye[i] + eye[j]), h * (eye[i] - eye[j]), -h * (eye[i] - eye[j]), -h * (eye[i] + eye[j])]
+    pts = np.concatenate([u + off for off in offsets], axis=0)
+    vals = concentrated_loglik(spec, pts, np.tile(y, (len(offsets), 1))).reshape(len(offsets), bsz)
     grad = np.zeros((bsz, k))
     hess = np.zeros((bsz, k, k))
     for i in range(k):
-        fp, fm = f(u + h * eye[i]), f(u - h * eye[i])
+        fp, fm = vals[i], vals[k + i]
         grad[:, i] = (fp - fm) / (2 * h)
         hess[:, i, i] = (fp - 2 * fu + fm) / (h * h)
-    for i in range(k):
-        for j in range(i + 1, k):
-            e, g = h * (eye[i] + eye[j]), h * (eye[i] - eye[j])
-            hess[:, i, j] = hess[:, j, i] = (f(u + e) - f(u + g) - f(u - g) + f(u - e)) / (4 * h * h)
+    for n, (i, j) in enumerate(pairs):
+        pp, pm, mp, mm = vals[2 * k + 4 * n: 2 * k + 4 * n + 4]
+        hess[:, i, j] = hess[:, j, i] = (pp - pm - mp + mm) / (4 * h * h)
     bad = ~np.isfinite(grad).all(axis=1) | ~np.isfinite(hess).all(axis=(1, 2))
     grad[bad], hess[bad] = 0.0, -eye
     return grad, hess
@@ -297,9 +303,8 @@ def maximize(spec: Spec, y: np.ndarray, max_iter: int = 60, h: float = 1e-4,
         if idx.size == 0:
             break
         ya = y[idx]
-        f = lambda v: concentrated_loglik(spec, v, ya)
         ua, fa, la = u[idx], fu[idx], lam[idx]
-        grad, hess = _derivatives(f, ua, fa, h)
+        grad, hess = _derivatives(spec, ua, fa, ya, h)
         scale = np.abs(np.diagonal(hess, axis1=1, axis2=2)).max(axis=1) + 1.0
         pending = np.ones(idx.size, dtype=bool)
         gain = np.zeros(idx.size)
