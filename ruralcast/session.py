@@ -7,6 +7,12 @@ survive the loss of executors and cut the lineage of long plans.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+import zipfile
+from contextlib import contextmanager
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,36 +72,54 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession):
+    """Within the block, delete each action's shuffle files as soon as the action ends.
+
+    Meant for jobs that write large steps one after the other: without it the
+    shuffle files of every step stay on disk until the driver collects garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def write_step(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder of the shared work folder and read it back.
+
+    Cuts the lineage: a lost executor costs no recomputation of what came before.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/steps/{name}-{uuid.uuid4().hex}"
+    with shuffles_freed(spark):
+        df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    Operators that run Python on executors (pandas UDFs) call this. It zips
-    the package into the shared work folder and registers the archive with
-    ``addPyFile``, once per application. Deployments that install the package
-    on every executor, or submit it with ``--py-files``, lose nothing by it.
+    Operators that run Python on executors call this. It zips the package into
+    a temporary folder of the driver and registers the archive with
+    ``addPyFile``, once per application; Spark then serves it to the executors,
+    whatever file system the work folder is on.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import ruralcast
-    pkg_dir = os.path.dirname(os.path.abspath(ruralcast.__file__))
-    base = work_dir(spark)
-    if "://" in base and not base.startswith("file://"):
-        raise RuntimeError("submit the ruralcast package with --py-files when the work folder is not a local path")
-    target_dir = os.path.join(base.removeprefix("file://"), "_lib", sc.applicationId)
-    os.makedirs(target_dir, exist_ok=True)
-    archive = os.path.join(target_dir, "ruralcast.zip")
+    package = Path(__file__).resolve().parent
+    if not package.is_dir():  # imported from an archive: --py-files has sent it already
+        return
+    archive = Path(tempfile.mkdtemp(prefix="ruralcast-")) / "ruralcast.zip"
     with zipfile.ZipFile(archive, "w") as z:
-        for root, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+        for f in sorted(package.rglob("*.py")):
+            z.write(f, f.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
