@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id. To sort the suffixes of a large corpus in many
 tasks, texts are cut into short overlapping pieces in such a way that equal
-strings always meet: every string belongs to the smallest hash of any 16 bytes
+strings always meet: every string belongs to the smallest hash of any 24 bytes
 inside it, and neighbouring strings with the same smallest hash form one piece.
 Hashes that a single document has are dropped first, which leaves only what may
 repeat. The distinct pieces of a task are then sorted all at once, column by
@@ -25,13 +25,14 @@ from pyspark.sql.types import StructType
 
 from ruralcast.session import ship_package, write_step
 
-GRAM = 16
+GRAM = 24
 #: Most strings in a piece; only periodic text has longer runs of one hash.
 PIECE_STRINGS = 64
 #: Text that a task holds at once, hashes that are counted together, and pieces that are sorted together.
 SHARE_BYTES = 24 << 20
 PART_HASHES = 4_000_000
 PART_PIECES = 100_000
+COLLECTION_PIECES = 8000
 _CHUNK = 1 << 20
 _NONE = np.iinfo(np.int64).max
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -49,11 +50,12 @@ def layout(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For each string of ``length`` bytes, the smallest hash of 16 bytes inside it."""
+    """For each string of ``length`` bytes, the smallest hash of GRAM bytes inside it."""
     h, n = _BYTE_CODES[data], 1
-    for step in _STEPS[:4]:
+    for step in _STEPS[:3]:
         h = h[:-n] * step + h[n:]
         n *= 2
+    h = (h[:-16] * _STEPS[3] + h[8:-8]) * _STEPS[3] + h[16:]  # three times eight bytes
     h ^= h >> np.uint64(32)
     h *= _STEPS[4]
     window, n = length - GRAM + 1, 1
@@ -101,22 +103,23 @@ def sorted_collection(strings: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray
     """
     begins = np.concatenate([[0], ends[:-1]])
     sizes = ends - begins
-    transform = strings[ends - 1].copy()
-    common = np.zeros(len(ends) + 1, np.uint8)  # with itself and the suffix before; one more as a stop
+    transform, common = strings[ends - 1], np.zeros(len(ends) + 1, np.uint8)  # prefixes have one more entry, as a stop
     place = np.arange(len(ends))
     for n in range(1, int(sizes.max(initial=0)) + 1):
         own = np.flatnonzero(sizes >= n)
         order = np.argsort(transform, kind="stable")
         tally = np.bincount(transform, minlength=257)
         below = np.cumsum(tally) - tally  # where a symbol's occurrences begin in ``order``
+        # Old suffixes by place: how often their symbol came before tells where the grown ones belong.
         symbols = transform[place[own]].astype(np.int64)
-        by_place = np.argsort(symbols * len(transform) + place[own])
+        by_place = np.lexsort((place[own], symbols))
         own, symbols = own[by_place], symbols[by_place]
         at = place[own]
         nth = np.empty(len(own), np.int64)
-        for s in np.unique(symbols):
-            a, b = np.searchsorted(symbols, [s, s + 1])
-            nth[a:b] = below[s] + np.searchsorted(order[below[s]:below[s] + tally[s]], at[a:b])
+        edges = np.searchsorted(symbols, np.arange(257))
+        for s in np.flatnonzero(np.diff(edges)).tolist():
+            a, b = edges[s], edges[s + 1]
+            nth[a:b] = below[s] + order[below[s]:below[s] + tally[s]].searchsorted(at[a:b])
         new = nth - tally[0] + len(ends)
         has_before, has_after = nth > below[symbols], nth + 1 < below[symbols] + tally[symbols]
         prefix = np.zeros(len(own), np.uint8)
@@ -124,13 +127,14 @@ def sorted_collection(strings: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray
         follow = _range_minima(common, at[has_after] + 1, order[nth[has_after] + 1] + 1) + 1
         old = np.ones(len(transform) + len(own), bool)
         old[new] = False
-        grown, shared = np.empty(len(old), np.uint8), np.zeros(len(old) + 1, np.uint8)
-        grown[old], shared[:-1][old] = transform, common[:-1]
-        at_end = sizes[own] == n
-        grown[new] = np.where(at_end, 0, strings[np.where(at_end, 0, ends[own] - n - 1)])
-        shared[new] = prefix
-        shared[new[has_after] + 1] = follow
-        transform, common = grown, shared
+        both = np.empty((len(old) + 1, 2), np.uint8)  # side by side, so that one pass moves both
+        pairs = both.view(np.uint16)[:, 0]
+        pairs[-1] = 0
+        pairs[:-1][old] = np.stack([transform, common[:-1]], axis=1).view(np.uint16)[:, 0]
+        both[new, 0] = np.where(sizes[own] == n, 0, strings[ends[own] - np.minimum(n + 1, sizes[own])])
+        both[new, 1] = prefix
+        both[new[has_after] + 1, 1] = follow
+        transform, common = both[:-1, 0].copy(), both[:, 1].copy()
         place[own] = new
     return transform, common[:-1]
 
@@ -169,6 +173,42 @@ def earliest_owners(strings: np.ndarray, ends: np.ndarray, owners: np.ndarray, l
     return found
 
 
+def owned_runs(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, owners: np.ndarray,
+               length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with the same earliest owner, in order of their piece: piece, first string, strings, owner.
+
+    Pieces with different smallest hashes have no string in common. So they are
+    sorted in collections that suit a processor's cache, and a piece without a
+    partner needs no sorting.
+    """
+    order = np.argsort(hashes, kind="stable")
+    edges = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1], [True]]))
+    partners = np.repeat(np.diff(edges), np.diff(edges))
+    alone = order[partners == 1]
+    found = [(alone, np.zeros(len(alone), np.int64), sizes[alone] - length + 1, owners[alone])]
+    several = order[partners > 1]
+    ways = np.flatnonzero(np.concatenate([[True], hashes[several][1:] != hashes[several][:-1]])) if len(several) else []
+    at = 0
+    while at < len(several):
+        k = np.searchsorted(ways, at + COLLECTION_PIECES)
+        stop = int(ways[k]) if k < len(ways) else len(several)
+        own, at = several[at:stop], stop
+        size = sizes[own]
+        ends = np.cumsum(size)
+        least = earliest_owners(data[np.repeat(begins[own] - ends + size, size) + np.arange(ends[-1])], ends, owners[own], length)
+        edge = np.ones(len(least), bool)
+        edge[1:] = least[1:] != least[:-1]
+        edge[ends[:-1]] = True
+        run = np.flatnonzero(edge)
+        until, inside = np.append(run[1:], len(least)), least[run] < _NONE
+        run, until = run[inside], until[inside]
+        piece = np.searchsorted(ends, run, side="right")
+        found.append((own[piece], run - (ends - size)[piece], until - run, least[run]))
+    piece, run, count, value = (np.concatenate(c) for c in zip(*found))
+    order = np.argsort(piece, kind="stable")
+    return piece[order], run[order], count[order], value[order]
+
+
 def _split(rows: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
     """Positions of each value below ``n`` that occurs in ``rows``."""
     order = np.argsort(rows, kind="stable")
@@ -195,7 +235,7 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
     spark = docs.sparkSession
     ship_package(spark)
     if not GRAM <= length < 256 - PIECE_STRINGS:
-        raise ValueError("length must be from 16 to 191 bytes")
+        raise ValueError("length must be from 24 to 191 bytes")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n_shares, n_parts = max(1, -(-total // SHARE_BYTES)), max(1, -(-total // (16 * PART_HASHES)))
     share = F.pmod(F.xxhash64(F.lit("share"), F.col(id_col)), F.lit(n_shares))
@@ -252,7 +292,7 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
             yield text, start, count, hashes, codes
 
     def dealt(rows: pa.Table, known: pa.Table) -> pa.Table:
-        out = {c: [] for c in ("part", "share", "codes", "sizes", "first", "last", "data")}
+        out = {c: [] for c in ("part", "share", "codes", "hashes", "sizes", "first", "last", "data")}
         found = [c for c in candidates(rows, known) if len(c[0])] if len(rows) else []
         if found:
             ids, (data, _) = rows["id"].to_numpy(), layout(rows["text"])
@@ -264,7 +304,7 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
             for part, own in _split((hashes[one] % np.uint64(n_sorts)).astype(np.int64), n_sorts):
                 a, z = one[own], last[own]
                 where = np.repeat(start[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(size[a].sum())
-                for c, v in zip(out, (part, rows["share"][0].as_py(), codes[a].tobytes(), size[a].astype("u1").tobytes(),
+                for c, v in zip(out, (part, rows["share"][0].as_py(), codes[a].tobytes(), hashes[a].tobytes(), size[a].astype("u1").tobytes(),
                                       ids[text[a]].tobytes(), ids[text[z]].tobytes(), data[where].tobytes())):
                     out[c].append(v)
         return pa.Table.from_batches([_batch(out)])
@@ -272,42 +312,30 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
     def judged(table: pa.Table) -> pa.Table:
         if not len(table):
             return pa.Table.from_batches([_batch({c: [] for c in ("share", "codes", "offsets", "counts", "owners")})])
-        codes, sizes, first, last, data = _gathered(table, codes="<u8", sizes="u1", first="<i8", last="<i8", data="u1")
+        codes, hashes, sizes, first, last, data = _gathered(table, codes="<u8", hashes="<u8", sizes="u1", first="<i8", last="<i8", data="u1")
         sizes = sizes.astype(np.int64)
         shares = np.repeat(table["share"].to_numpy(), [len(x) // 8 for x in table["codes"].to_pylist()])
         names, one, which = np.unique(codes, return_index=True, return_inverse=True)
         owners = np.full(len(names), _NONE)
         np.minimum.at(owners, which, first)
-        begins, size = (np.cumsum(sizes) - sizes)[one], sizes[one]
-        ends = np.cumsum(size)
-        least = earliest_owners(data[np.repeat(begins - ends + size, size) + np.arange(ends[-1])], ends, owners, length)
-        # Neighbouring strings of a piece with the same earliest owner go back as one run.
-        edge = np.ones(len(least), bool)
-        edge[1:] = least[1:] != least[:-1]
-        edge[ends[:-1]] = True
-        run = np.flatnonzero(edge)
-        piece = np.searchsorted(ends, run, side="right")
-        until, value = np.append(run[1:], len(least)), least[run]
-        known = value < _NONE
-        run, piece, until, value = run[known], piece[known], until[known], value[known]
+        piece, run, count, value = owned_runs(data, (np.cumsum(sizes) - sizes)[one], sizes[one], hashes[one], owners, length)
         runs_of = np.searchsorted(piece, np.arange(len(names) + 1))
         times = np.diff(runs_of)[which]
         asked = np.repeat(np.arange(len(codes)), times)
         got = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(runs_of[which], times)
         useful = value[got] < last[asked]  # somebody in the share comes later
         asked, got = asked[useful], got[useful]
-        offset = run[got] - (ends - size)[piece[got]]
         out = {c: [] for c in ("share", "codes", "offsets", "counts", "owners")}
         for k, own in _split(shares[asked], n_shares):
-            for c, v in zip(out, (k, codes[asked[own]].tobytes(), offset[own].astype("u1").tobytes(),
-                                  (until - run)[got[own]].astype("u1").tobytes(), value[got[own]].tobytes())):
+            for c, v in zip(out, (k, codes[asked[own]].tobytes(), run[got[own]].astype("u1").tobytes(),
+                                  count[got[own]].astype("u1").tobytes(), value[got[own]].tobytes())):
                 out[c].append(v)
         return pa.Table.from_batches([_batch(out)])
 
     owners = write_step(
         brief.groupBy("share").cogroup(shared.groupBy("share")).applyInArrow(
             dealt,
-            "part long, share long, codes binary, sizes binary, first binary, last binary, data binary")
+            "part long, share long, codes binary, hashes binary, sizes binary, first binary, last binary, data binary")
         .groupBy("part").applyInArrow(judged, "share long, codes binary, offsets binary, counts binary, owners binary"), "earliest_owners")
 
     def cut(rows: pa.Table, notes: pa.Table) -> pa.Table:
