@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruralcast.session import ship_package
@@ -173,8 +173,13 @@ def redact(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars")
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Secrets in all documents: counts of the known formats, a digest of their spans, and all spans."""
     spans = scan(spark.read.parquet(f"{source_dir}/documents.parquet"))
-    count = {k: F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k in KINDS}
-    listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return spans.select("doc_id", *[count[k].alias(f"n_{k}") for k in KINDS[:3]],
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(found: Column | str) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return spans.select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS[:3]],
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "literal")), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"), count["literal"].alias("n_literal"))
+                        listed("spans").alias("spans"), count("literal").alias("n_literal"))
