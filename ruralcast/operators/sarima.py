@@ -231,10 +231,29 @@ def concentrated_loglik(spec: Spec, u: np.ndarray, y: np.ndarray) -> np.ndarray:
 # Maximization, batched over series
 # ---------------------------------------------------------------------------
 
-def _grid(k: int) -> np.ndarray:
-    levels = np.arctanh(np.array([-0.8, -0.4, 0.0, 0.4, 0.8] if k <= 2 else [-0.6, 0.0, 0.6]))
-    mesh = np.meshgrid(*([levels] * k), indexing="ij")
-    return np.stack([m.ravel() for m in mesh], axis=1)
+_LEVELS = np.arctanh(np.array([-0.9, -0.4, 0.4, 0.9]))
+#: Hills of the likelihood surface that each series is climbed from.
+STARTS = 4
+
+
+def _starting_points(spec: Spec, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest grid points of each series that top all their neighbours: (STARTS, B, k), and their values.
+
+    Likelihoods of models with moving-average terms have several maxima, often
+    with an autoregressive term that nearly cancels a moving-average one.
+    """
+    k, bsz = spec.k, len(y)
+    points = np.stack([m.ravel() for m in np.meshgrid(*([_LEVELS] * k), indexing="ij")], axis=1)
+    values = np.stack([concentrated_loglik(spec, np.broadcast_to(p, (bsz, k)).copy(), y) for p in points])
+    surface = values.reshape(*([len(_LEVELS)] * k), bsz)
+    top = np.isfinite(surface)
+    for axis in range(k):
+        low = np.full_like(surface.take([0], axis), -np.inf)
+        inner = surface.take(range(len(_LEVELS) - 1), axis), surface.take(range(1, len(_LEVELS)), axis)
+        top &= (surface >= np.concatenate([low, inner[0]], axis)) & (surface >= np.concatenate([inner[1], low], axis))
+    hills = np.where(top.reshape(values.shape), values, -np.inf)
+    best = np.argsort(-hills, axis=0, kind="stable")[:STARTS]
+    return points[best], np.take_along_axis(hills, best, axis=0)
 
 
 def _derivatives(spec: Spec, u: np.ndarray, fu: np.ndarray, y: np.ndarray,
@@ -277,25 +296,32 @@ def _ascent_step(hess: np.ndarray, grad: np.ndarray, damping: np.ndarray) -> np.
     return np.einsum("bij,bj->bi", v, coords)
 
 
-def maximize(spec: Spec, y: np.ndarray, max_iter: int = 60, h: float = 1e-4,
+def maximize(spec: Spec, y: np.ndarray, max_iter: int = 200, h: float = 1e-4,
              tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
-    """Unconstrained estimates (B, k) and their log-likelihoods (B,).
-
-    Starts every series from the best point of a grid, then takes damped
-    saddle-free Newton steps on the series that are still improving; a series stops once a step gains less than ``tol`` in
-    log-likelihood (Newton's last gain bounds the remaining distance to the
-    maximum near an interior optimum; at the boundary of the stationary or
-    invertible region the gains shrink geometrically).
+    """Unconstrained estimates (B, k) and their log-likelihoods (B,): the best of several climbs."""
+    starts, values = _starting_points(spec, y)
+    best_u, best_f = starts[0].copy(), np.full(len(y), -np.inf)
+    for start, value in zip(starts, values):
+        own = np.flatnonzero(np.isfinite(value))
+        if not own.size:
+            continue
+        u, f = _climb(spec, y[own], start[own], value[own], max_iter, h, tol)
+        better = f > best_f[own]
+        best_u[own[better]], best_f[own[better]] = u[better], f[better]
+    return best_u, best_f
+
+
+def _climb(spec: Spec, y: np.ndarray, u: np.ndarray, fu: np.ndarray, max_iter: int, h: float,
+           tol: float) -> tuple[np.ndarray, np.ndarray]:
+    """Damped saddle-free Newton steps from ``u``, on the series that are still improving.
+
+    A series stops once a step gains less than ``tol`` in log-likelihood
+    (Newton's last gain bounds the remaining distance to the maximum near an
+    interior optimum; at the boundary of the stationary or invertible region the
+    gains shrink geometrically).
     """
-    bsz, k = y.shape[0], spec.k
-    best_u = np.zeros((bsz, k))
-    best_f = np.full(bsz, -np.inf)
-    for point in _grid(k):
-        u = np.broadcast_to(point, (bsz, k)).copy()
-        val = concentrated_loglik(spec, u, y)
-        better = val > best_f
-        best_u[better], best_f[better] = u[better], val[better]
-    u, fu = best_u, best_f
+    bsz = len(y)
+    u, fu = u.copy(), fu.copy()
     lam = np.full(bsz, 1e-3)
     active = np.isfinite(fu)
     for _ in range(max_iter):

@@ -87,7 +87,7 @@ def with_residual_diagnostics(df: DataFrame, e: str) -> DataFrame:
     kurt = F.try_divide(F.col("_m4"), F.col("_m2") * F.col("_m2")) - F.lit(3.0)
     jb = mm / F.lit(6.0) * (skew * skew + kurt * kurt / F.lit(4.0))
     ratio = F.try_divide(_sum(F.slice("_sq", mm - h + 1, h)), _sum(F.slice("_sq", 1, h)))
-    const = F.col("_m2").isNull() | (F.col("_m2") <= 0)
+    const = F.col("_m2").isNull() | (F.col("_m2") <= 0) | (F.array_min(e) == F.array_max(e))
     nul = F.lit(None).cast("double")
     step5 = step4.select("*", F.when(const, nul).otherwise(lb).alias("ljung_box"),
                          F.when(const, nul).otherwise(jb).alias("jarque_bera"),

@@ -51,7 +51,9 @@ def with_centred(arrays: DataFrame, y: str = "y") -> DataFrame:
     n = F.size(y)
     step = arrays.withColumn("_mean", _sum(F.col(y)) / n)
     step = step.withColumn("_c", F.transform(y, lambda x: x - F.col("_mean")))
-    return step.withColumn("_den", _sum(F.transform("_c", lambda x: x * x))).drop("_mean")
+    # The mean of equal fractions can be off by a rounding error, so a constant series is told by its extremes.
+    squares = F.when(F.array_min(y) == F.array_max(y), F.lit(0.0)).otherwise(_sum(F.transform("_c", lambda x: x * x)))
+    return step.withColumn("_den", squares).drop("_mean")
 
 
 def bartlett_bands(acf: Column, n: Column) -> Column:

@@ -136,9 +136,12 @@ def backfill_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill_month_start_rows(daily_observations(observations(src("series_payloads")), src("series_catalog")))
 
 
-def month_start_table(src: RawSources) -> DataFrame:
-    catalog = src("series_catalog")
-    daily = daily_observations(observations(src("series_payloads")), catalog)
+def month_start_table(src: RawSources, wanted: DataFrame | None = None) -> DataFrame:
+    """Month-start samples of every daily series, or of the ``series_id`` values in ``wanted`` alone."""
+    catalog, payloads = src("series_catalog"), src("series_payloads")
+    if wanted is not None:
+        catalog, payloads = (t.join(wanted, "series_id", "left_semi") for t in (catalog, payloads))
+    daily = daily_observations(observations(payloads), catalog)
     return month_start_samples(daily, daily_series_ids(catalog))
 
 

@@ -54,7 +54,9 @@ def demand_table(src: RawSources) -> DataFrame:
     base = con.monthly_by_state(demand).select(
         "state", "Date_event", F.col("Qty_credit").cast("double").alias("Qty_credit"),
         F.col("Value_credit").cast("double").alias("Value_credit"))
-    rate = measure_values(ser.observations(src("series_payloads")), src("series_catalog"), "Rate_credit")
+    wanted = ser.measure_series_ids(src("series_catalog"), "Rate_credit")
+    payloads = src("series_payloads").join(wanted, "series_id", "left_semi")  # the others need no parsing
+    rate = measure_values(ser.observations(payloads), src("series_catalog"), "Rate_credit")
     certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues"))).drop("n_issues")
     out = left_join_all(base, [(rate, ["Date_event"]), (certs, PANEL_KEYS)])
     return out.select(*PANEL_KEYS, *DEMAND_MEASURES)
@@ -73,8 +75,9 @@ def macro_rows(src: RawSources) -> DataFrame:
     sheets = src("indicator_sheets")
     base = sh.study_rows(sh.gdp_rows(sheets))
     inflation = sh.inflation_rows(sheets)
-    samples = ser.month_start_table(src)
     catalog = src("series_catalog")
+    wanted = reduce(DataFrame.unionByName, [ser.measure_series_ids(catalog, m) for m in ("Rate_selic", "Price_dolar")])
+    samples = ser.month_start_table(src, wanted)
     rates = [measure_values(samples.filter(F.col("value").isNotNull()), catalog, m, "Date_event")
              for m in ("Rate_selic", "Price_dolar")]
     out = left_join_all(base, [(inflation, ["Date_event"])] + [(r, ["Date_event"]) for r in rates])

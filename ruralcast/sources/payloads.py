@@ -23,8 +23,9 @@ def is_ok_response(status: str = "http_status") -> Column:
 
 def is_json_array(payload: str = "payload") -> Column:
     """True when the text is a complete JSON array (NULL, objects and cut-off bodies are not)."""
-    return F.col(payload).isNotNull() & F.ltrim(F.col(payload)).startswith("[") & \
-        F.json_array_length(F.col(payload)).isNotNull()
+    # Inside another array, text after the end of the payload is an error or a second element.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]"))) == 1
+    return F.coalesce(F.col(payload).rlike(r"^[ \t\r\n]*\[") & alone, F.lit(False))
 
 
 def payload_elements(payloads: DataFrame, keep: list[str]) -> DataFrame:
