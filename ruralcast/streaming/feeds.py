@@ -20,10 +20,11 @@ from ruralcast.plans.contracts import CURRENT_COLUMNS, latest_rows
 from ruralcast.plans.series import OBSERVATION_COLUMNS, latest_observations, observation_candidates, payload_rejects
 from ruralcast.session import ship_package, work_dir
 from ruralcast.sources.raw import RAW_SCHEMAS
-from ruralcast.streaming.upsert import read_upserted, upsert
+from ruralcast.streaming.upsert import append_batch, newest_rows
 
 
 def _stream(spark: SparkSession, folder: str, table: str, glob: str | None, files_per_batch: int | None) -> DataFrame:
+    """Files of ``table`` as they arrive; ``folder`` may be a pattern that stands for a single file or a folder of parts."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -58,14 +59,13 @@ def contracts_stream(spark: SparkSession, folder: str, glob: str | None = "*.par
     feed = _stream(spark, folder, "credit_contracts", glob, files_per_batch)
     current = latest_rows(feed)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows = normalize_small_label_column(batch, "product").select(*CURRENT_COLUMNS)
-        upsert(rows, table, ["contract_id"])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_batch(normalize_small_label_column(batch, "product").select(*CURRENT_COLUMNS), table, batch_id)
 
     q = (current.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return read_upserted(spark, table).select(*CURRENT_COLUMNS)
+    return newest_rows(spark, table, ["contract_id"], CURRENT_COLUMNS)
 
 
 def observations_stream(spark: SparkSession, folder: str, glob: str | None = "*.parquet",
@@ -80,8 +80,8 @@ def observations_stream(spark: SparkSession, folder: str, glob: str | None = "*.
     feed = _stream(spark, folder, "series_payloads", glob, files_per_batch)
     best = latest_observations(observation_candidates(feed))
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert(batch.select(*OBSERVATION_COLUMNS), table, ["series_id", "obs_date"])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.select(*OBSERVATION_COLUMNS), table, batch_id)
 
     q1 = (best.writeStream.outputMode("update").foreachBatch(merge)
           .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -91,7 +91,7 @@ def observations_stream(spark: SparkSession, folder: str, glob: str | None = "*.
           .trigger(availableNow=True).start())
     _run(q1)
     _run(q2)
-    return read_upserted(spark, table).select(*OBSERVATION_COLUMNS)
+    return newest_rows(spark, table, ["series_id", "obs_date"], OBSERVATION_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, table: str) -> DataFrame:
@@ -105,10 +105,10 @@ def stream_rejects(spark: SparkSession, table: str) -> DataFrame:
 
 def contracts_stream_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current contracts maintained by a streaming upsert of the contract feed."""
-    return contracts_stream(spark, source_dir, glob="credit_contracts.parquet")
+    return contracts_stream(spark, f"{source_dir}/credit_contracts.parque[t]", glob=None, files_per_batch=64)
 
 
 def series_observations_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Series observations maintained by a streaming upsert of the API responses."""
-    return observations_stream(spark, source_dir, glob="series_payloads.parquet")
+    return observations_stream(spark, f"{source_dir}/series_payloads.parque[t]", glob=None, files_per_batch=64)
 

@@ -1,11 +1,11 @@
-"""Keyed upserts of streaming results into a parquet table.
+"""Keyed results of a streaming aggregate as a parquet table that survives any stop.
 
 A streaming aggregate in update mode emits, per micro-batch, the new complete
-value of every key it touched; the state store holds the running result and
-the checkpoint makes it survive restarts. This sink merges those rows into a
-table partitioned by a hash bucket of the key: only the buckets a batch
-touches are rewritten (dynamic partition overwrite), and a replayed batch
-writes the same rows again, so a restart never duplicates or loses a key.
+value of every key it touched; the state store holds the running result. Each
+batch is written to a folder of its own, named by its number, and never touches
+another's. After a stop, Spark repeats the unfinished batch under the same
+number, which replaces only that batch's folder. Readers take each key's row
+from the newest batch that has one.
 """
 
 from __future__ import annotations
@@ -13,37 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BATCH = "_from_batch"
 
 
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def append_batch(updates: DataFrame, path: str, batch_id: int) -> None:
+    """Write the keys that a batch has changed; repeating the batch replaces what it wrote before."""
+    updates.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or \
-        p.getFileSystem(conf).exists(p)
-
-
-def upsert(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add new keys, in table ``path``."""
-    spark = updates.sparkSession
-    new = updates.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]  # at most `buckets` small ints
-    if not touched:
-        return
-    if _exists(spark, path):
-        old = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
-        merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    else:
-        merged = new
-    merged = merged.checkpoint()  # cut the lineage to the files about to be replaced
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def newest_rows(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+    """The current row of every key, over all batches written under ``path``."""
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    values = [c for c in columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("newest"))
+    return newest.select(*keys, "newest.*").select(*columns)
