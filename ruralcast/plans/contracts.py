@@ -16,7 +16,7 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruralcast.functions.dates import STUDY_MONTHS, STUDY_START, in_study_period, month_sequence, month_start
@@ -183,3 +183,21 @@ def monthly_credit_by_product(spark: SparkSession, source_dir: str) -> DataFrame
 def complete_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand per municipality on the full 36-month calendar, empty months filled with zero."""
     return demand_calendar(RawSources(spark, source_dir))
+
+
+def revision_history(contracts: DataFrame) -> DataFrame:
+    """Every distinct delivery of a contract, numbered by revision and load time, with the last marked as current.
+
+    Deliveries equal in contract, revision and load time are copies and count as one.
+    """
+    keys = ["contract_id", "revision", "loaded_at"]
+    rest = ["municipality_id", "signed_on", "product", "program", "purpose", "amount", "rate_pct", "status", "remarks"]
+    distinct = contracts.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.first(F.struct(*rest)).alias("row"))
+    in_order = Window.partitionBy("contract_id").orderBy("revision", "loaded_at")
+    return distinct.select("contract_id", F.row_number().over(in_order).alias("seq"), "revision", "loaded_at",
+                           F.lead("revision").over(in_order).isNull().alias("is_current"), "n_copies", "row.*")
+
+
+def contract_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All deliveries of every contract in order, to audit which one counts as current."""
+    return revision_history(RawSources(spark, source_dir)("credit_contracts"))

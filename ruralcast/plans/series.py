@@ -148,3 +148,20 @@ def month_start_table(src: RawSources, wanted: DataFrame | None = None) -> DataF
 def series_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every daily series sampled at each month start of the study period."""
     return month_start_table(RawSources(spark, source_dir))
+
+
+def missing_month_starts(daily_obs: DataFrame, series_ids: DataFrame) -> DataFrame:
+    """Months of the study period in which a daily series has an observation neither on day 1 nor on day 3."""
+    day = F.dayofmonth("obs_date")
+    monthly = daily_obs.groupBy("series_id", month_start("obs_date").alias("Date_event")).agg(
+        F.count("*").alias("n_obs"), F.min("obs_date").alias("first_date"), F.max(day.isin(1, 3)).alias("sampled"))
+    months = series_ids.select("series_id", F.explode(month_sequence(STUDY_START, STUDY_MONTHS)).alias("Date_event"))
+    return months.join(monthly, ["series_id", "Date_event"], "left").where(~F.coalesce("sampled", F.lit(False))) \
+        .select("series_id", "Date_event", F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"), "first_date")
+
+
+def series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months that the month-start sampling of daily series has to leave empty."""
+    src = RawSources(spark, source_dir)
+    catalog = src("series_catalog")
+    return missing_month_starts(daily_observations(observations(src("series_payloads")), catalog), daily_series_ids(catalog))
