@@ -3,10 +3,9 @@
 The model is ``φ(B) Φ(B^s) y_t = θ(B) Θ(B^s) ε_t`` with no constant, for d = D = 0.
 For short calendar series (a few years of months) the exact likelihood is
 computed densely: the model's autocovariances come from a small linear system
-(Brockwell and Davis, eq. 3.3.8), the Toeplitz covariance is factored by
-Cholesky, and σ² is concentrated out. The Cholesky factor also gives the
-one-step predictions and their variances (the innovations), used for fitted
-values, residuals and scores.
+(Brockwell and Davis, eq. 3.3.8), the Durbin-Levinson recursion turns them into
+one-step predictions and their variances (the innovations), and σ² is
+concentrated out. Fitted values, residuals and scores use the same innovations.
 
 Spark groups each series into one ordered array; an Arrow-batched pandas UDF
 receives a batch of series and this module fits all of them together: every
