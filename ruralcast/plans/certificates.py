@@ -23,10 +23,13 @@ def certificate_rows(issues: DataFrame) -> DataFrame:
                       "state", "issuer", "certificates", "value", "registered_at")
 
 
-def monthly_certificates(records: DataFrame) -> DataFrame:
-    """Exact totals of certificates and value per state and month of the study period."""
-    kept = records.filter(F.col("state").isNotNull() & F.col("issue_on").isNotNull() & in_study_period("issue_on"))
-    return kept.groupBy("state", month_start("issue_on").alias("Date_event")).agg(
+def monthly_certificates(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact totals of certificates and value per group and month of the study period.
+
+    Issues with a NULL key are left out; without keys, every issue counts.
+    """
+    kept = records.dropna(subset=[*keys, "issue_on"]).filter(in_study_period("issue_on"))
+    return kept.groupBy(*keys, month_start("issue_on").alias("Date_event")).agg(
         F.sum(F.col("certificates").cast("decimal(38,0)")).cast("double").alias("Qty_cra"),
         F.sum(F.col("value").cast("decimal(38,0)")).cast("double").alias("Price_cra"),
         F.count(F.lit(1)).alias("n_issues"),
@@ -40,4 +43,4 @@ def certificate_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def certificate_monthly_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total certificate issues per state and month of the study period."""
-    return monthly_certificates(certificate_records(spark, source_dir))
+    return monthly_certificates(certificate_records(spark, source_dir), ["state"])

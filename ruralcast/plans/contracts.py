@@ -16,17 +16,21 @@ never lands whole in one task.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruralcast.functions.dates import STUDY_MONTHS, STUDY_START, in_study_period, month_sequence, month_start
 from ruralcast.functions.labels import normalize_label_column, normalize_small_label_column
-from ruralcast.session import bounded_broadcast, save_table, table_root
+from ruralcast.session import bounded_broadcast, save_table, table_root, write_step
 from ruralcast.sources.raw import RawSources
 
 CURRENT_COLUMNS = ["contract_id", "revision", "municipality_id", "signed_on", "product", "program", "purpose",
                    "amount", "rate_pct", "status", "loaded_at", "n_deliveries"]
 _ORDER = ["revision", "loaded_at"]
+# Deliveries from here on arrive after the first load of the contract feed.
+FIRST_LOAD_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
 _CARRY = ["municipality_id", "signed_on", "product", "program", "purpose", "amount", "rate_pct", "status"]
 
 
@@ -50,11 +54,36 @@ def current_contract_rows(contracts: DataFrame) -> DataFrame:
 
 def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Fold new deliveries into a current-contracts table (upsert by ``contract_id``)."""
-    new = current_contract_rows(deliveries)
-    both = current.select(*CURRENT_COLUMNS).unionByName(new)
+    return merge_current(current, current_contract_rows(deliveries))
+
+
+def merge_current(current: DataFrame, newer: DataFrame) -> DataFrame:
+    """Merge the current contracts of two loads that share no delivery."""
+    both = current.select(*CURRENT_COLUMNS).unionByName(newer)
     return latest_rows(both, count_col="n_deliveries").select(*CURRENT_COLUMNS)
 
 
+def merge_report(before: DataFrame, newer: DataFrame, after: DataFrame) -> DataFrame:
+    """What each contract of a later load was before the merge and became by it.
+
+    The three current-contracts tables are stacked and grouped once, so
+    contracts without a number are reported like any other.
+    """
+    row = F.struct(*_ORDER, "amount", "status")
+    states = (newer.select("contract_id", F.col("n_deliveries").alias("n_later"))
+              .unionByName(before.select("contract_id", row.alias("before")), allowMissingColumns=True)
+              .unionByName(after.select("contract_id", row.alias("after")), allowMissingColumns=True))
+    one = states.groupBy("contract_id").agg(*[F.max(c).alias(c) for c in ("before", "after", "n_later")])
+    same = F.lit(True)
+    for c in _ORDER:
+        same &= F.col("before")[c].eqNullSafe(F.col("after")[c])
+    action = F.when(F.col("before").isNull(), "inserted").when(same, "kept").otherwise("replaced")
+    return one.filter(F.col("n_later").isNotNull()).select(
+        "contract_id", action.alias("action"),
+        *[F.col(side)[c].alias(f"{c}_{side}") for c in ("revision", "amount", "status") for side in ("before", "after")],
+        "n_later")
+
+
 def _trimmed(c: str):
     return F.regexp_replace(F.col(c), r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$", "")
 
@@ -160,6 +189,22 @@ def current_contracts(spark: SparkSession, source_dir: str, out_dir: str | None
     return save_table(cur, table_root(spark, out_dir), "current_contracts")
 
 
+def late_contract_merge(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
+    """Merge deliveries from ``first_load_end`` on into the current-contracts table; report the contracts they touch.
+
+    A rerun starts from the first load again, so a stop at any point neither
+    loses a delivery nor counts one twice.
+    """
+    root = table_root(spark, out_dir)
+    feed = RawSources(spark, source_dir)("credit_contracts")
+    early = F.coalesce(F.col("loaded_at") < F.lit(first_load_end), F.lit(False))
+    before = save_table(current_contract_rows(feed.filter(early)), root, "current_contracts")
+    newer = write_step(current_contract_rows(feed.filter(~early)), "late_contracts")
+    after = save_table(merge_current(before, newer), root, "current_contracts")
+    return merge_report(before, newer, after)
+
+
 def contract_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every contract delivery and write the failed checks to a quarantine table."""
     src = RawSources(spark, source_dir)

@@ -158,13 +158,13 @@ def model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fitted candidate model: coefficient table with standard errors, plus n, log-likelihood, HQIC."""
-    fits = fit_models(_demand(spark, source_dir), MUNICIPALITY, sm.CANDIDATE_MODELS, with_std_errors=True)
+    fits = fit_models(_demand(spark, source_dir), MUNICIPALITY, sm.CANDIDATE_MODELS, with_std_errors=True).checkpoint()
     return summary_rows(fits, MUNICIPALITY, sm.CANDIDATE_MODELS)
 
 
 def sarima_residual_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ljung-Box, Jarque-Bera, heteroskedasticity, skewness and kurtosis per fitted candidate model."""
-    fits = fit_models(_demand(spark, source_dir), MUNICIPALITY, sm.CANDIDATE_MODELS)
+    fits = fit_models(_demand(spark, source_dir), MUNICIPALITY, sm.CANDIDATE_MODELS).checkpoint()
     return fitted_diagnostics(fits, MUNICIPALITY)
 
 
@@ -181,7 +181,7 @@ def forecast_report(spark: SparkSession, source_dir: str, out_dir: str | None =
     scores = save_table(grid_scores(arrays, MUNICIPALITY), root, "sarima_scores")
     best = rank_models(scores, MUNICIPALITY).filter(F.col("rank") == 1).select(
         *MUNICIPALITY, F.col("model").alias("best_model"))
-    fits = default_fits(arrays, MUNICIPALITY)
+    fits = default_fits(arrays, MUNICIPALITY).checkpoint()
     fc = save_table(forecast_rows(fits.filter(F.col("status") == "ok"), MUNICIPALITY), root, "seasonal_forecast")
     steps = arrays.select(*MUNICIPALITY, F.posexplode(months_after(F.element_at("periods", -1), STEPS))
                           .alias("i", "Date_event")).select(*MUNICIPALITY, (F.col("i") + 1).cast("int").alias("step"),
@@ -197,7 +197,7 @@ def panel_seasonal_forecast(spark: SparkSession, source_dir: str, out_dir: str |
     longs = long_series(standardized_of(RawSources(spark, source_dir))).filter(F.col("variable") == "Qty_credit")
     arrays = series_arrays(longs, ["state"], "Date_event", "value", drop_nulls=True)
     last = long_series_last(longs)
-    fits = default_fits(arrays, ["state"], min_length=14)
+    fits = default_fits(arrays, ["state"], min_length=14).checkpoint()
     ok = F.col("status") == "ok"
     fc = forecast_rows(fits.filter(ok), ["state"])
     steps = last.select("state", F.posexplode(months_after(F.col("last_month"), STEPS)).alias("i", "Date_event")) \

@@ -49,16 +49,20 @@ def measure_values(obs: DataFrame, catalog: DataFrame, measure: str, date_col: s
         F.min(F.struct("series_id", "value"))["value"].alias(measure))
 
 
+def credit_rate(src: RawSources) -> DataFrame:
+    """The national rural-credit rate by month."""
+    wanted = ser.measure_series_ids(src("series_catalog"), "Rate_credit")
+    payloads = src("series_payloads").join(wanted, "series_id", "left_semi")  # the others need no parsing
+    return measure_values(ser.observations(payloads), src("series_catalog"), "Rate_credit")
+
+
 def demand_table(src: RawSources) -> DataFrame:
     demand = con.demand_contracts(src("credit_contracts"), src("municipalities"))
     base = con.monthly_by_state(demand).select(
         "state", "Date_event", F.col("Qty_credit").cast("double").alias("Qty_credit"),
         F.col("Value_credit").cast("double").alias("Value_credit"))
-    wanted = ser.measure_series_ids(src("series_catalog"), "Rate_credit")
-    payloads = src("series_payloads").join(wanted, "series_id", "left_semi")  # the others need no parsing
-    rate = measure_values(ser.observations(payloads), src("series_catalog"), "Rate_credit")
-    certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues"))).drop("n_issues")
-    out = left_join_all(base, [(rate, ["Date_event"]), (certs, PANEL_KEYS)])
+    certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues")), ["state"]).drop("n_issues")
+    out = left_join_all(base, [(credit_rate(src), ["Date_event"]), (certs, PANEL_KEYS)])
     return out.select(*PANEL_KEYS, *DEMAND_MEASURES)
 
 
@@ -66,7 +70,7 @@ def factor_table(src: RawSources) -> DataFrame:
     sheets = src("indicator_sheets")
     base = sh.study_rows(sh.confidence_rows(sheets))
     prices = sh.commodity_rows(sheets)
-    weather = wx.state_weather(src("weather_monthly")).drop("n_stations")
+    weather = wx.mean_weather(src("weather_monthly"), ["state"]).drop("n_stations")
     out = left_join_all(base, [(prices, PANEL_KEYS), (weather, PANEL_KEYS)])
     return out.select(*PANEL_KEYS, *FACTOR_MEASURES)
 
@@ -90,6 +94,25 @@ def panel_rows(demand: DataFrame, factors: DataFrame, macro: DataFrame) -> DataF
     return out.select(*PANEL_KEYS, *PANEL_MEASURES)
 
 
+def national_rows(src: RawSources) -> DataFrame:
+    """The 19 measures for the whole country, one row per month with demand.
+
+    Credit, certificates and weather are aggregated from their records; index
+    and prices are plain means over the states that report them.
+    """
+    demand = con.demand_contracts(src("credit_contracts"), src("municipalities"))
+    base = demand.groupBy("Date_event").agg(F.count(F.lit(1)).cast("double").alias("Qty_credit"),
+                                            F.sum("amount").cast("double").alias("Value_credit"))
+    certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues")), []).drop("n_issues")
+    sheets = src("indicator_sheets")
+    index = sh.confidence_rows(sheets).groupBy("Date_event").agg(F.avg("Points_ice").alias("Points_ice"))
+    prices = sh.commodity_rows(sheets).groupBy("Date_event").agg(
+        *[F.avg(c).alias(c) for c in ("Price_soy", "Price_coffee", "Price_cotton")])
+    weather = wx.mean_weather(src("weather_monthly"), []).drop("n_stations")
+    monthly = [credit_rate(src), certs, index, prices, weather, macro_rows(src)]
+    return left_join_all(base, [(m, ["Date_event"]) for m in monthly]).select("Date_event", *PANEL_MEASURES)
+
+
 def build_panel(src: RawSources, root: str) -> DataFrame:
     """Write the three source tables, then the panel assembled from them."""
     demand = save_table(demand_table(src), root, "credit_demand_table")
@@ -120,3 +143,8 @@ def macro_table(spark: SparkSession, source_dir: str, out_dir: str | None = None
 def indicator_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble and write the 19-measure monthly panel per state."""
     return build_panel(RawSources(spark, source_dir), table_root(spark, out_dir))
+
+
+def national_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Assemble and write the 19-measure monthly panel of the whole country."""
+    return save_table(national_rows(RawSources(spark, source_dir)), table_root(spark, out_dir), "national_panel")
