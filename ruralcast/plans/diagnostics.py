@@ -96,4 +96,5 @@ def panel_pacf(spark: SparkSession, source_dir: str) -> DataFrame:
 def panel_stationarity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dickey-Fuller test and verdict for each state's standardized panel series."""
     adf = adf_rows(panel_arrays(RawSources(spark, source_dir)), PANEL_SERIES, min_length=8)
+    adf = adf.withColumn("used_lag", F.when(F.col("adf_stat").isNotNull(), F.col("used_lag")))
     return with_verdict(adf).select(*PANEL_SERIES, "n_obs", "used_lag", "adf_stat", "p_value", "stationary")
