@@ -1,8 +1,8 @@
 """Secrets in texts: known key formats, and literals assigned to names that suggest a secret.
 
 Besides three formats that a pattern can tell, a light lexer reads source and
-configuration syntax (``name = "literal"``, ``"name": 'literal'``, ``name := other``)
-into pairs of names and literals. A name that is assigned to another passes its
+configuration syntax (``name = "literal"``, ``"name": 'literal'``, ``name: type = "literal"``,
+``NAME=literal``, ``name := other``) into pairs of names and literals. A name that is assigned to another passes its
 literal on, so in ``a = "x9..."`` followed by ``db_password = a`` the first literal is
 the secret. Literals are scored by the most telling name they reach and by
 how little they look like words.
@@ -37,8 +37,17 @@ NAME_WEIGHTS = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "
 #: Least score of a literal that is reported.
 LEAST_SCORE = 0.5
 
-_VALUE = re.compile(r"""(?:[:=]=?|:=|=>)[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([A-Za-z_][A-Za-z0-9_.]*+)(?![A-Za-z0-9_.(\[+/=-]))""")
+_VALUE = re.compile(r"""(?:[:=]=?|:=|=>)[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([A-Za-z_][A-Za-z0-9_.]*+)(?![A-Za-z0-9_.(\[+/=-])|(?=[^\s"'{\[,;]))""")
 _NAME_END = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]?[ \t]*$""")
+#: What may stand between ``name:`` and ``=``, and names with a type as in ``var name type =``.
+_TYPE = re.compile(r"""[ \t]*[A-Za-z_&*\[][^\n:="]*""")
+_DECLARED = re.compile(r"""\b(?:var|const)[ \t]+([A-Za-z_][A-Za-z0-9_]*)[ \t]+[A-Za-z_*\[][^\s:="]*[ \t]*$""")
+#: An unquoted value ends at a space, or where the next setting on the line begins.
+_BARE = re.compile(r"""(?:[^\s&?,;]|[&?,;](?!["']?[A-Za-z0-9_.-]+["']?[:=]))*+""")
+_LINE_END = re.compile(r"[ \t]*(?:[ \t](?:#|;|//)[^\n]*)?(?:\r?\n|\Z)")
+#: Values that stand for something else: calls and elements, variables and templates.
+_EXPRESSION = re.compile(r"[A-Za-z_][A-Za-z0-9_.:>-]*(?:\([^\n]{0,500}?\)|\[[^\n]{0,500}?\])|\$\{|\$\(|\$[A-Za-z_]\w*$|\{\{|<[^>\n]*>$|%\(")
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -90,25 +99,78 @@ def _target(text: str, at: int) -> str | None:
         reach *= 2
 
 
+def _typed_target(text: str, at: int) -> str | None:
+    """The name whose type ends before the ``=`` at ``at``, if there is one on that line."""
+    if text[at] != "=":
+        return None
+    first = max(0, at - 256)
+    colon = text.rfind(":", first, at)
+    if colon > 0 and _TYPE.fullmatch(text, colon + 1, at):
+        return _target(text, colon - (text[colon - 1] in "?!"))
+    before = text[max(first, text.rfind("\n", first, at)):at]
+    m = _DECLARED.search(before) if "var" in before or "const" in before else None
+    return m[1] if m else None
+
+
+def _reads_as_name(text: str, start: int, end: int, operator: int) -> bool:
+    """Whether an unquoted value is rather the name of something: words, outside the lines of a settings file."""
+    if not _IDENTIFIER.fullmatch(text, start, end):
+        return False
+    value = text[start:end]
+    words = _WORD.findall(value)
+    if sum(map(len, words)) < 3 * len(words) or (re.search("[0-9]", value) and not re.search("[_.]", value)):
+        return False
+    if not _LINE_END.match(text, end):
+        return True
+    line = text[text.rfind("\n", max(0, operator - 256), operator) + 1:operator]
+    if text[operator] == "=":  # NAME=value
+        return start != operator + 1 or not re.fullmatch(r"(?:export |set )?[A-Za-z_][A-Za-z0-9_.-]*", line)
+    return value != value.lower() or not re.fullmatch(r"[ \t]*(?:- )?[A-Za-z_][A-Za-z0-9_.-]*", line)
+
+
+def _bare_value(text: str, start: int, stop: int, operator: int) -> tuple[int, int] | None:
+    """The unquoted literal from ``start`` to ``stop``, unless source code or prose would go on there.
+
+    With spaces around the operator the value must fill its line, up to a comment;
+    ``NAME=value`` ends at the first space, as in a shell.
+    """
+    end = stop
+    while end > start and text[end - 1] in ",;\"')}]":
+        end -= 1
+    closed = end < stop or text[stop:stop + 1] in ("&", "?", ",", ";") or start == operator + 1 and text[operator] == "="
+    if end == start or not (closed or _LINE_END.match(text, stop)) or _EXPRESSION.match(text, start):
+        return None
+    return None if _reads_as_name(text, start, end, operator) else (start, end)
+
+
 def assigned_literals(text: str) -> list[Span]:
     """Literals that reach a sensitive name, by assignment or through other names."""
     if "=" not in text and ":" not in text:
         return []
     literals: dict[str, tuple[int, int]] = {}  # by name, as last assigned
     scores: dict[tuple[int, int], float] = {}
+    stop = covered = 0  # ends of the last unquoted run, and of the last secret in one
     for m in _VALUE.finditer(text):
-        name = _target(text, m.start())
-        if name is None:
+        names = [n for n in (_target(text, m.start()), _typed_target(text, m.start())) if n is not None]
+        if not names:
             continue
         group = m.lastindex
-        where = m.span(group) if group != 3 else literals.get(m[3])
-        if where is None:
-            literals.pop(name, None)
-            continue
-        literals[name] = where
-        weight = name_weight(name)
-        if weight:
-            scores[where] = max(scores.get(where, 0.0), weight * randomness(text[where[0]:where[1]]))
+        where = m.span(group) if group in (1, 2) else literals.get(m[3]) if group else None
+        if where is None and m.start() >= covered:
+            start = m.start(3) if group else m.end()
+            if start >= stop:
+                stop = _BARE.match(text, start).end()
+            where = _bare_value(text, start, stop, m.start())
+        for name in names:
+            if where is None:
+                literals.pop(name, None)
+                continue
+            literals[name] = where
+            weight = name_weight(name)
+            if weight:
+                scores[where] = max(scores.get(where, 0.0), weight * randomness(text[where[0]:where[1]]))
+                if scores[where] >= LEAST_SCORE:
+                    covered = max(covered, where[1])
     return [Span(a, 3, b) for (a, b), score in scores.items() if score >= LEAST_SCORE]
 
 
