@@ -6,7 +6,9 @@ tasks, texts are cut into short overlapping pieces in such a way that equal
 strings always meet: every string belongs to the smallest hash of any 24 bytes
 inside it, and neighbouring strings with the same smallest hash form one piece.
 Hashes that a single document has are dropped first, which leaves only what may
-repeat. The distinct pieces of a task are then sorted all at once, column by
+repeat. A hash that very many places have would bring all their pieces together,
+so these are cut into single strings, which meet by a hash of their own instead.
+The distinct pieces of a task are then sorted all at once, column by
 column: each round inserts one more symbol of every piece, from its end to its
 start, into the Burrows-Wheeler transform of the collection and its table of
 common prefixes.
@@ -33,6 +35,8 @@ SHARE_BYTES = 24 << 20
 PART_HASHES = 4_000_000
 PART_PIECES = 100_000
 COLLECTION_PIECES = 8000
+#: Of a hash that a text has many times, one in so many is counted.
+COUNTED = 16
 _CHUNK = 1 << 20
 _NONE = np.iinfo(np.int64).max
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -91,6 +95,20 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple
         first = last
 
 
+def single_strings(view: memoryview, found: tuple[np.ndarray, ...], common: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Pieces with their contents' hash, those marked as ``common`` cut into strings that have it for their smallest hash too.
+
+    Equal strings still meet, and different ones no longer do.
+    """
+    times = np.where(common, found[2], 1)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    text, start, count, hashes, single = (np.repeat(x, times) for x in (*found, common))
+    start, count = start + nth, np.where(single, 1, count)
+    codes = np.fromiter((xxhash.xxh64_intdigest(view[a:b]) for a, b in
+                         zip(start.tolist(), (start + count + length - 1).tolist())), np.uint64, len(start))
+    return text, start, count, np.where(single, codes, hashes), codes
+
+
 def sorted_collection(strings: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform and common prefixes of many strings, built one column at a time.
 
@@ -179,13 +197,13 @@ def owned_runs(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, hashes:
 
     Pieces with different smallest hashes have no string in common. So they are
     sorted in collections that suit a processor's cache, and a piece without a
-    partner needs no sorting.
+    partner needs no sorting, nor does a single string, which comes with size 0.
     """
     order = np.argsort(hashes, kind="stable")
     edges = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1], [True]]))
-    partners = np.repeat(np.diff(edges), np.diff(edges))
+    partners = np.where(sizes[order] > 0, np.repeat(np.diff(edges), np.diff(edges)), 1)
     alone = order[partners == 1]
-    found = [(alone, np.zeros(len(alone), np.int64), sizes[alone] - length + 1, owners[alone])]
+    found = [(alone, np.zeros(len(alone), np.int64), np.maximum(sizes[alone] - length + 1, 1), owners[alone])]
     several = order[partners > 1]
     ways = np.flatnonzero(np.concatenate([[True], hashes[several][1:] != hashes[several][:-1]])) if len(several) else []
     at = 0
@@ -238,6 +256,7 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
         raise ValueError("length must be from 24 to 191 bytes")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n_shares, n_parts = max(1, -(-total // SHARE_BYTES)), max(1, -(-total // (16 * PART_HASHES)))
+    most = COLLECTION_PIECES
     share = F.pmod(F.xxhash64(F.lit("share"), F.col(id_col)), F.lit(n_shares))
     brief = docs.select(share.alias("share"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
 
@@ -252,7 +271,8 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
                 own = own[np.lexsort((hashes[own], text[own]))]
                 new = np.ones(len(own), bool)
                 new[1:] = (hashes[own][1:] != hashes[own][:-1]) | (text[own][1:] != text[own][:-1])
-                own = own[new]
+                nth = np.arange(len(own))
+                own = own[(nth - np.maximum.accumulate(np.where(new, nth, 0))) % COUNTED == 0]
                 which, counts = np.unique(text[own], return_counts=True)
                 yield _batch({"part": [part], "ids": [ids[which].tobytes()], "shares": [shares[which].tobytes()],
                               "counts": [counts.astype("<u4").tobytes()], "hashes": [_short(_brief(hashes[own]))]})
@@ -260,36 +280,39 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
     def repeated(table: pa.Table) -> pa.Table:
         ids, shares, counts = _gathered(table, ids="<i8", shares="<i8", counts="<u4")
         hashes = np.concatenate([_long(x) for x in table["hashes"].to_pylist()])
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        often = np.zeros(len(hashes), bool)
-        often[order[1:][same]] = often[order[:-1][same]] = True
-        row = np.repeat(np.arange(len(ids)), counts)[often]
-        hashes, out = hashes[often], {"share": [], "ids": [], "hashes": []}
+        row = np.repeat(np.arange(len(ids)), counts)
+        order = np.argsort(hashes, kind="stable")  # so that a text's own repeats stay together
+        edges = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
+        places = np.diff(edges, append=len(order))
+        several = row[order[edges]] != row[order[edges + places - 1]]
+        new = np.ones(len(order), bool)
+        new[1:] = row[order][1:] != row[order][:-1]
+        new[edges] = True
+        fine = new & np.repeat(several, places)
+        own, common = order[fine], np.repeat(places > most, places)[fine]
+        row, hashes, out = row[own], hashes[own], {"share": [], "ids": [], "hashes": [], "common": []}
         for k, own in _split(shares[row], n_shares):
             out["share"].append(k)
             out["ids"].append(ids[row[own]].astype("<i8").tobytes())
             out["hashes"].append(_short(hashes[own]))
+            out["common"].append(_short(np.unique(hashes[own][common[own]])))
         return pa.Table.from_batches([_batch(out)])
 
     shared = write_step(brief.mapInArrow(hashed, "part long, ids binary, shares binary, counts binary, hashes binary")
-                        .groupBy("part").applyInArrow(repeated, "share long, ids binary, hashes binary"), "repeated_hashes")
+                        .groupBy("part").applyInArrow(repeated, "share long, ids binary, hashes binary, common binary"), "repeated_hashes")
     n_sorts = max(1, -(-(shared.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0) // (5 * PART_PIECES)))
 
     def candidates(rows: pa.Table, known: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """Row, first byte, number of strings, smallest hash and contents' hash of the pieces that may repeat."""
         if not len(known):
             return
-        often = np.unique(np.concatenate([_long(x) for x in known["hashes"].to_pylist()]))
+        often, common = (np.unique(np.concatenate([_long(x) for x in known[c].to_pylist()])) for c in ("hashes", "common"))
         data, offsets = layout(rows["text"])
         view = memoryview(np.ascontiguousarray(data))
         for text, start, count, hashes in pieces(data, offsets, length):
             short = _brief(hashes)
             fine = often[np.minimum(np.searchsorted(often, short), len(often) - 1)] == short
-            text, start, count, hashes = text[fine], start[fine], count[fine], hashes[fine]
-            codes = np.fromiter((xxhash.xxh64_intdigest(view[a:b]) for a, b in
-                                 zip(start.tolist(), (start + count + length - 1).tolist())), np.uint64, len(start))
-            yield text, start, count, hashes, codes
+            yield single_strings(view, (text[fine], start[fine], count[fine], hashes[fine]), np.isin(short[fine], common), length)
 
     def dealt(rows: pa.Table, known: pa.Table) -> pa.Table:
         out = {c: [] for c in ("part", "share", "codes", "hashes", "sizes", "first", "last", "data")}
@@ -300,7 +323,7 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
             order = np.lexsort((ids[text], codes))
             edges = np.flatnonzero(np.concatenate([[True], codes[order][1:] != codes[order][:-1]]))
             one, last = order[edges], order[np.append(edges[1:], len(order)) - 1]
-            size = count + length - 1
+            size = np.where(hashes == codes, 0, count + length - 1)  # a single string meets only its equals: its bytes can stay
             for part, own in _split((hashes[one] % np.uint64(n_sorts)).astype(np.int64), n_sorts):
                 a, z = one[own], last[own]
                 where = np.repeat(start[a] - np.cumsum(size[a]) + size[a], size[a]) + np.arange(size[a].sum())
@@ -374,8 +397,8 @@ def map_repeats(docs: DataFrame, finish: Callable[[pa.Table, list[np.ndarray]],
 
     every = docs.select(F.coalesce(share, F.lit(0)).alias("share"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                         F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
-    notes = shared.select("share", "hashes", *[F.lit(None).cast("binary").alias(c) for c in owners.columns[1:]]) \
-        .unionByName(owners.withColumn("hashes", F.lit(None).cast("binary")))
+    notes = shared.select("share", "hashes", "common", *[F.lit(None).cast("binary").alias(c) for c in owners.columns[1:]]) \
+        .unionByName(owners.withColumns({c: F.lit(None).cast("binary") for c in ("hashes", "common")}))
     return every.groupBy("share").cogroup(notes.groupBy("share")).applyInArrow(cut, schema)
 
 
