@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruralcast.session import ship_package, write_step
@@ -32,9 +32,10 @@ SIGN_COST, REPEAT_COST, GAP_COST = -1.0, -0.5, -0.1
 #: Labelled documents that the weights are learnt from at most, and words and stems that carry weight at most.
 TRAINING_ROWS = 20_000
 FEATURES = 4096
-#: Clean texts that every word is taken to have been seen in besides those counted, as rare words prove little:
-#: so many, or this share of the toxic texts if that is more, as more texts hold more chance finds.
-DOUBT_ROWS, DOUBT_SHARE = 5, 0.015
+#: Clean texts that every word is taken to have been seen in besides those counted, as rare words prove little.
+DOUBT_ROWS = 5
+#: Words and stems that may pass for evidence by mere chance, on average over all that are tried.
+CHANCE_FINDS = 0.01
 #: Evidence, as minus the logarithm of the chance of a clean text, beyond which more adds nothing.
 ENOUGH = 2.0
 PREFIXES = (3, 4, 5, 6)
@@ -45,6 +46,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 _MIXED = re.compile(rf"(?=[^a-z]*[a-z])(?:[a-z{_SIGNS}][._-]?)*[{_SIGNS}](?:[._-]?[a-z{_SIGNS}])*|(?:[a-z][._*-]){{3,}}[a-z]")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(rf"(?<!\S)(?:[a-z{_SIGNS}] +){{2,}}[a-z{_SIGNS}](?![^\s.,;!?])")
+#: Letters that are read together at most, from each letter of a spaced run on.
+_SPACED_LETTERS = 16
 _SINGLES = {*"abcdefghijklmnopqrstuvwxyz", *LOOK_ALIKES}
 _CLASSES = np.zeros(256, np.int64)
 _CLASSES[97:123] = np.arange(1, 27)
@@ -130,11 +133,17 @@ def token_words(token: str, model: dict[tuple[int, int], list[float]]) -> set[st
 
 
 def text_tokens(text: str | None) -> set[str]:
-    """Distinct runs without spaces, in lower case; single characters in a row also count as one run."""
+    """Distinct runs without spaces, in lower case; single characters in a row also count as runs.
+
+    As one-letter words may stand before a spaced word, a run is also read from each later character on.
+    """
     text = (text or "").lower()
     tokens = set(text.split())
     if len(tokens & _SINGLES) > 1:
-        tokens.update(m[0].replace(" ", "-") for m in _SPACED.finditer(text))
+        for m in _SPACED.finditer(text):
+            signs = m[0].split()
+            tokens.add("-".join(signs))
+            tokens.update("-".join(signs[i:i + _SPACED_LETTERS]) for i in range(1, len(signs) - 2))
     return tokens
 
 
@@ -171,6 +180,12 @@ def suspicion(weights: list[float]) -> float:
     return min(1.0, math.fsum(weights) / ENOUGH)
 
 
+def surprise(toxic: Column, clean: Column, share: float) -> Column:
+    """Minus the logarithm of a bound (Chernoff's) on the chance that so many of a word's texts are toxic."""
+    every = toxic + clean
+    return toxic * F.log(toxic / every / share) + F.when(clean > 0, clean * F.log(clean / every / (1 - share))).otherwise(0.0)
+
+
 def least_shingle(text: str | None, words: int = 4) -> int:
     """The smallest hash of any few words in a row, which near copies mostly share."""
     own = (text or "").split()
@@ -195,7 +210,8 @@ def fit(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
     """Learn a scorer: letters from all of ``docs``, weights from ``labelled`` (id, 0/1 label) documents.
 
     At most TRAINING_ROWS labelled documents are used, chosen by a hash of their
-    id. A word or stem counts as evidence if most texts that have it are toxic;
+    id. A word or stem counts as evidence if most texts that have it are toxic, and
+    more than chance explains given the share of toxic texts and the number of words;
     two terms of a logistic curve then fit the evidence to the labels. Rows with
     a NULL id or label teach nothing. Without both labels the scorer gives every
     text the share of toxic rows it saw.
@@ -229,11 +245,11 @@ def fit(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
     if not toxic or not clean:
         share = (toxic + 0.5) / (toxic + clean + 1)
         return Scorer(model, {}, math.log(share / (1 - share)), 0.0)
-    doubt = max(DOUBT_ROWS, DOUBT_SHARE * toxic)
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean") + doubt)
-    found = rows.select("text", "label").mapInArrow(counted, "feature string, toxic long, clean long") \
-        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .withColumn("weight", -F.log1p(-share)).where(share >= 0.5) \
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean") + DOUBT_ROWS)
+    tried = write_step(rows.select("text", "label").mapInArrow(counted, "feature string, toxic long, clean long") \
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "word_counts")
+    found = tried.withColumn("weight", -F.log1p(-share)).where(share >= 0.5) \
+        .where(surprise(F.col("toxic"), F.col("clean"), toxic / (toxic + clean)) >= math.log(max(1, tried.count()) / CHANCE_FINDS)) \
         .orderBy(F.desc("weight"), F.length("feature"), "feature").limit(FEATURES).collect()
     evidence = {r["feature"]: r["weight"] for r in found}
     seen = {r["feature"]: (r["toxic"], r["clean"]) for r in found}
@@ -241,7 +257,7 @@ def fit(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col:
     def weighed(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def without(feature: str, label: int) -> float:  # what the other texts say, so that none vouches for itself
             t, c = seen[feature]
-            return -math.log1p(-(t - label) / (t + c - 1 + doubt))
+            return -math.log1p(-(t - label) / (t + c - 1 + DOUBT_ROWS))
 
         features = TextFeatures(model, evidence)
         for t in tables:
