@@ -1,8 +1,8 @@
 """Packing texts of any length into training sequences of a few permitted lengths.
 
 Best fit puts each piece into the open sequence that it fills up most. A new
-sequence is opened with the length that costs least for each unit it can be
-expected to hold, and in the end every sequence shrinks to the shortest
+sequence is opened with the length that costs least for each unit that the
+remaining pieces can fill, and in the end every sequence shrinks to the shortest
 permitted length that still holds its contents.
 """
 
@@ -26,17 +26,41 @@ SHARE_ROWS = 100_000
 def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, dict[int, int]]:
     """Bin and offset of each piece, and the final capacity of each bin.
 
+    The cheaper of two packings: with bins of every capacity, and with the largest alone.
+    """
+    packings = [_placed(lengths, costs, openable) for openable in (sorted(costs), [max(costs)])]
+    return min(packings, key=lambda p: sum(costs[c] for c in p[2].values()))
+
+
+def _filled(n: int, size: int, counts: list[int], present: int) -> int:
+    """How full a bin gets that starts with ``n`` and then takes the longest remaining pieces that fit."""
+    room = size - n
+    while room and (fit := present & ((2 << room) - 1)):
+        longest = fit.bit_length() - 1
+        room -= longest * min(counts[longest], room // longest)
+        present &= (1 << longest) - 1
+    return size - room
+
+
+def _placed(lengths: np.ndarray, costs: Mapping[int, float], openable: list[int]) -> tuple[np.ndarray, np.ndarray, dict[int, int]]:
+    """Best fit with bins that are opened with one of the ``openable`` capacities.
+
     Pieces are taken from the longest to the shortest. Free room is looked up in
     a bit set of the amounts that open bins have left.
     """
     sizes = sorted(costs)
+    counts = np.bincount(lengths).tolist()
+    present = sum(1 << n for n, count in enumerate(counts) if n and count)  # lengths that remain
     order = np.argsort(-lengths, kind="stable")
     bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     left: list[int] = []  # free room by bin
     opened: list[int] = []
     by_room: dict[int, list[int]] = {}
-    rooms, ahead = 0, int(lengths.sum())
+    rooms = 0
     for i, n in zip(order.tolist(), lengths[order].tolist()):
+        counts[n] -= 1
+        if n and not counts[n]:
+            present ^= 1 << n
         fit = rooms >> n
         if fit:
             room = n + (fit & -fit).bit_length() - 1
@@ -44,14 +68,17 @@ def best_fit(lengths: np.ndarray, costs: Mapping[int, float]) -> tuple[np.ndarra
             if not by_room[room]:
                 rooms &= ~(1 << room)
         else:
-            # What follows is shorter and will fill the bin as far as there is any.
-            size = min((c for c in sizes if c >= n), key=lambda c: (costs[c] / max(1, min(c, ahead)), c))
+            def unit_cost(size: int) -> float:
+                used = _filled(n, size, counts, present)
+                return costs[next(c for c in sizes if c >= used)] / max(1, used)
+
+            fitting = [c for c in openable if c >= n]
+            size = min(fitting, key=unit_cost) if len(fitting) > 1 else fitting[0]
             b, room = len(left), size
             left.append(size)
             opened.append(size)
         bins[i], offsets[i] = b, opened[b] - room
         left[b] = room - n
-        ahead -= n
         by_room.setdefault(room - n, []).append(b)
         rooms |= 1 << (room - n)
     final = {b: next(c for c in sizes if c >= size - room) for b, (size, room) in enumerate(zip(opened, left))}
