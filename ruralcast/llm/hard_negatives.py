@@ -25,13 +25,12 @@ from ruralcast.llm.inner_product_search import scores
 from ruralcast.llm.vectors import dense_rows, packed_rows, unpacked_rows
 from ruralcast.session import ship_package, write_step
 
-#: Rows of a tree, members of a leaf on average, and queries that travel together.
-TREE_ROWS = 2048
-LEAF_ROWS = 16
+#: Bytes of the vectors in a tree, members of a leaf on average, and queries that travel together.
+TREE_BYTES = 4_000_000
+LEAF_ROWS = 64
 QUERY_ROWS = 512
-#: Trees and packs of queries that meet in one cell of the join.
-CELL_TREES = 8
-CELL_PACKS = 16
+#: Packs of queries that meet a tree in one cell of the join.
+CELL_PACKS = 4
 _ANY = 1 << 62
 
 
@@ -93,55 +92,67 @@ def cover_tree(rows: np.ndarray) -> CoverTree:
     return CoverTree(order, *(np.concatenate(x) for x in (centre, reach, first, last, leaf)))
 
 
-class Search(NamedTuple):
-    """The k best rows for one query: of its label or of others, with a score from ``low`` to ``high``."""
-    id: int
-    label: int
-    vector: np.ndarray
-    low: int
-    high: int
+class Queries(NamedTuple):
+    """Queries of one pack; each wants rows with a score from ``low`` to ``high``."""
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
-def descend(tree: CoverTree, rows: np.ndarray, ids: np.ndarray, labels: np.ndarray, at_centres: np.ndarray, query: Search,
-            k: int, same_label: bool) -> list[tuple[int, int]]:
-    """Up to ``k`` pairs (score, -id) of a tree's rows (in leaf order), best first."""
-    margin = np.linalg.norm(query.vector.astype(float)) * tree.reach * (1 + 1e-9) + 1e-6 + np.abs(at_centres) * 1e-12
-    highest, lowest = at_centres + margin, at_centres - margin
-    open_ = [(-highest[0], 0)]
-    best: list[tuple[int, int]] = []
+def descend(tree: CoverTree, rows: np.ndarray, ids: np.ndarray, labels: np.ndarray, asked: Queries, k: int,
+            same_label: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of a tree's rows (given in leaf order) for each query: query numbers, ids and scores.
+
+    All queries go down together, but each is only compared with leaves that its
+    own window and its ``k`` best so far leave open.
+    """
+    at = asked.vectors.astype(float) @ rows[tree.centre].T.astype(float)
+    margin = np.linalg.norm(asked.vectors.astype(float), axis=1)[:, None] * tree.reach * (1 + 1e-9) + np.abs(at) * 1e-12 + 1e-6
+    bound = np.minimum(at + margin, asked.high[:, None])
+    inside = (at + margin >= asked.low[:, None]) & (at - margin <= asked.high[:, None])
+    best = np.full((len(at), k), -_ANY)
+    open_, found = [(0.0, 0)], [(np.empty(0, np.int64),) * 3]
     while open_:
-        bound, node = heapq.heappop(open_)
-        if len(best) == k and -bound < best[0][0]:
-            break
+        node = heapq.heappop(open_)[1]
+        active = np.flatnonzero(inside[:, node] & (bound[:, node] >= best[:, 0]))
+        if not len(active):
+            continue
         a, b = int(tree.first[node]), int(tree.last[node])
         if not tree.leaf[node]:
-            for child in range(a, b):
-                if highest[child] >= query.low and lowest[child] <= query.high:
-                    heapq.heappush(open_, (-min(highest[child], float(query.high)), child))
-            continue
-        fine = np.flatnonzero(((labels[a:b] == query.label) == same_label) & (ids[a:b] != query.id)) + a
-        if not len(fine):
+            for child, top in zip(range(a, b), bound[active, a:b].max(axis=0).tolist()):
+                heapq.heappush(open_, (-top, child))
             continue
-        for score, i in zip(scores(query.vector[None, :], rows[fine])[0].tolist(), ids[fine].tolist()):
-            if query.low <= score <= query.high:
-                if len(best) < k:
-                    heapq.heappush(best, (score, -i))
-                elif (score, -i) > best[0]:
-                    heapq.heapreplace(best, (score, -i))
-    return sorted(best, reverse=True)
+        score = scores(asked.vectors[active], rows[a:b])
+        fine = (score >= asked.low[active, None]) & (score <= asked.high[active, None]) & (score >= best[active, :1]) \
+            & ((labels[a:b] == asked.labels[active, None]) == same_label) & (ids[a:b] != asked.ids[active, None])
+        some = np.flatnonzero(fine.any(axis=1))
+        both = np.concatenate([best[active[some]], np.where(fine[some], score[some], -_ANY)], axis=1)
+        best[active[some]] = np.sort(np.partition(both, -k, axis=1)[:, -k:], axis=1)
+        query, member = np.nonzero(fine)
+        found.append((active[query], ids[a:b][member], score[query, member]))
+    query, own, score = (np.concatenate(x) for x in zip(*found))
+    fine = score >= best[query, 0]
+    query, own, score = query[fine], own[fine], score[fine]
+    order = np.lexsort((own, -score, query))
+    query, own, score = query[order], own[order], score[order]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[top], own[top], score[top]
 
 
 _TREE = ["size", "ids", "labels", "vectors", "centre", "reach", "first", "last", "leaf"]
 
 
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A tree for each ``TREE_ROWS`` rows of equal length."""
+    """A tree for each ``TREE_BYTES`` of vectors of equal length."""
     for batch in batches:
         sizes = batch["size"].to_numpy(zero_copy_only=False)
         for size in np.unique(sizes).tolist():
             own = np.flatnonzero(sizes == size)
-            for i in range(0, len(own), TREE_ROWS):
-                part = batch.take(pa.array(own[i:i + TREE_ROWS]))
+            most = max(LEAF_ROWS, TREE_BYTES // (8 * size))
+            for i in range(0, len(own), most):
+                part = batch.take(pa.array(own[i:i + most]))
                 rows = unpacked_rows(part["vector"], "<i8")
                 tree = cover_tree(rows.astype(float))
                 ids, labels = (part[c].to_numpy(zero_copy_only=False)[tree.order] for c in ("id", "label"))
@@ -179,21 +190,16 @@ def _best_matches(queries: DataFrame, trees: DataFrame, n_trees: int, k: int, sa
                 tree = CoverTree(np.arange(len(ids)), np.frombuffer(r["centre"], "<i8"), np.frombuffer(r["reach"]),
                                  np.frombuffer(r["first"], "<i8"), np.frombuffer(r["last"], "<i8"), np.frombuffer(r["leaf"], bool))
                 rows, asked = (np.frombuffer(r[c], "<i8").reshape(-1, size) for c in ("vectors", "q_vectors"))
-                at_centres = asked.astype(float) @ rows[tree.centre].T.astype(float)
-                own = [np.frombuffer(r[f"q_{c}"], "<i8").tolist() for c in ("ids", "labels", "lows", "highs", "positives", "totals")]
-                found = []
-                for q, (i, label, low, high, positive, total) in enumerate(zip(*own)):
-                    query = Search(i, label, asked[q], low, high)
-                    found += [(i, positive, total, -m, s)
-                              for s, m in descend(tree, rows, ids, labels, at_centres[q], query, k, same_label)]
-                if found:
-                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)],
+                own = [np.frombuffer(r[f"q_{c}"], "<i8") for c in ("ids", "labels", "lows", "highs", "positives", "totals")]
+                query, found, score = descend(tree, rows, ids, labels, Queries(own[0], own[1], asked, own[2], own[3]), k, same_label)
+                if len(query):
+                    yield pa.record_batch([pa.array(c) for c in (own[0][query], own[4][query], own[5][query], found, score)],
                                           ["anchor_id", "positive_id", "positive_score", "id", "score"])
 
     queries = write_step(queries, "queries")
     packs = write_step(queries.repartition(max(1, -(-queries.count() // (2 * QUERY_ROWS))), "id", "positive_id").mapInArrow(_packs, "size long, " + ", ".join(f"{c} binary" for c in _PACK[1:]))
                        .withColumn("pack", F.monotonically_increasing_id()), "query-packs")
-    tree_cells, pack_cells = -(-n_trees // CELL_TREES), -(-packs.count() // CELL_PACKS)
+    tree_cells, pack_cells = n_trees, -(-packs.count() // CELL_PACKS)
     if not tree_cells or not pack_cells:
         return queries.sparkSession.createDataFrame([], "anchor_id long, positive_id long, positive_score long, id long, score long, rank int")
 
@@ -246,7 +252,7 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     rest = ["size", "square", "vector", "label", "asks"]
     rows = write_step(rows.groupBy("id").agg(F.max(F.struct(*rest)).alias("row")).select("id", "row.*"), "labelled-vectors")
     # Vectors of similar length share a tree, which keeps the added coordinate small.
-    parts = max(1, -(-rows.count() // (2 * TREE_ROWS)))
+    parts = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) * 8 // TREE_BYTES))
     trees = write_step(rows.repartitionByRange(parts, "size", F.desc("square"), "id").sortWithinPartitions("size", F.desc("square"), "id")
                        .mapInArrow(_grow, "size long, " + ", ".join(f"{c} binary" for c in _TREE[1:]))
                        .withColumn("tree", F.monotonically_increasing_id()), "cover-trees")

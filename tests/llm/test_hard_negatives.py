@@ -35,10 +35,10 @@ def _brute_force(rows, step):
     return found
 
 
-@pytest.mark.parametrize("tree_rows", [2048, 50])
-def test_negatives_match_brute_force(spark, monkeypatch, tree_rows):
-    monkeypatch.setattr(hard_negatives, "TREE_ROWS", tree_rows)
-    monkeypatch.setattr(hard_negatives, "CELL_TREES", 2)
+@pytest.mark.parametrize("tree_bytes", [4_000_000, 3000])
+def test_negatives_match_brute_force(spark, monkeypatch, tree_bytes):
+    monkeypatch.setattr(hard_negatives, "TREE_BYTES", tree_bytes)
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 10)
     monkeypatch.setattr(hard_negatives, "QUERY_ROWS", 9)
     rows = _rows()
     found = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).collect()
@@ -46,7 +46,8 @@ def test_negatives_match_brute_force(spark, monkeypatch, tree_rows):
     assert len(found) == len(expected) > 500 and {tuple(r) for r in found} == expected
 
 
-def test_nodes_of_a_tree_reach_all_their_members():
+def test_nodes_of_a_tree_reach_all_their_members(monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 16)
     rows = np.random.default_rng(2).integers(-50, 50, (700, 5)).astype(float)
     tree = hard_negatives.cover_tree(np.concatenate([rows, rows[:100]]))
     every = np.concatenate([rows, rows[:100]])
