@@ -9,13 +9,17 @@ responses are split into files or batches.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruralcast.functions.dates import STUDY_MONTHS, STUDY_START, month_sequence, month_start
-from ruralcast.session import bounded_broadcast, save_table, table_root
+from ruralcast.catalog import replace_table
+from ruralcast.functions.dates import STUDY_END, STUDY_MONTHS, STUDY_START, in_study_period, month_sequence, month_start
+from ruralcast.session import bounded_broadcast, save_table, table_root, write_step
 from ruralcast.sources.payloads import is_json_array, is_ok_response, payload_elements
 from ruralcast.sources.raw import RawSources
+from ruralcast.sources.series_api import scan_series_api, store_responses
 
 OBSERVATION_COLUMNS = ["series_id", "obs_date", "value", "fetch_id"]
 REJECT_COLUMNS = ["fetch_id", "series_id", "position", "reason"]
@@ -165,3 +169,36 @@ def series_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     src = RawSources(spark, source_dir)
     catalog = src("series_catalog")
     return missing_month_starts(daily_observations(observations(src("series_payloads")), catalog), daily_series_ids(catalog))
+
+
+def fetch_report(responses: DataFrame, obs: DataFrame, series_ids: DataFrame, years: list[int]) -> DataFrame:
+    """Per series and year: its requests, the usable ones, what they brought, and whether the year is complete."""
+    usable = is_ok_response() & is_json_array()
+    asked = responses.groupBy("series_id", "year").agg(
+        F.count("*").alias("n_requests"), F.count_if(usable).alias("n_usable"), F.max(F.when(usable, F.col("requested_at"))).alias("last_usable_at"))
+    brought = obs.groupBy("series_id", F.year("obs_date").alias("year")).agg(F.count("*").alias("n_obs"))
+    every = series_ids.select("series_id", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
+    known = every.join(asked, ["series_id", "year"], "left").join(brought, ["series_id", "year"], "left")
+    in_utc = F.to_utc_timestamp("last_usable_at", F.current_timezone())
+    outcome = F.when(F.col("last_usable_at").isNull(), "missing").when(F.year(in_utc) <= F.col("year"), "partial").otherwise("complete")
+    return known.select("series_id", "year", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_requests", "n_usable")],
+                        "last_usable_at", F.coalesce("n_obs", F.lit(0)).cast("long").alias("n_obs"), outcome.alias("outcome"))
+
+
+def fetch_series(spark: SparkSession, address: str, catalog: DataFrame, start: date = STUDY_START, end: date = STUDY_END,
+                 out_dir: str | None = None) -> DataFrame:
+    """Read every series of the catalog from the API at ``address`` and report which years have to be requested again.
+
+    The observations become the named table ``fetched_observations``, in the order of their dates.
+    """
+    ids = catalog.select("series_id").where("series_id is not null").distinct()
+    responses = write_step(scan_series_api(spark, address, [r["series_id"] for r in ids.collect()], start, end), "responses")
+    found = observations(responses).where(in_study_period("obs_date", start, end))
+    obs = replace_table(found, "fetched_observations", out_dir, period="obs_date")
+    return fetch_report(responses, obs, ids, list(range(start.year, end.year + 1)))
+
+
+def series_fetch_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same over stored responses, which are read by series and year like the API itself."""
+    src = RawSources(spark, source_dir)
+    return fetch_series(spark, store_responses(src("series_payloads")), src("series_catalog"), out_dir=out_dir)

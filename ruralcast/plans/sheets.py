@@ -9,12 +9,17 @@ from its measured size.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruralcast.functions.dates import in_study_period, parse_dmy
 from ruralcast.functions.numbers import parse_number
-from ruralcast.session import save_table, table_root
+from ruralcast.catalog import replace_table
+from ruralcast.session import save_table, table_root, work_dir, write_step
+from ruralcast.sources.csv_files import csv_lines, write_csv_files
 from ruralcast.sources.raw import RawSources
 
 # Panel measures read from each kind of sheet: (header name, measure name).
@@ -72,8 +77,8 @@ def line_rejects(sheets: DataFrame) -> DataFrame:
     return d.select("sheet", "line_no", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"), "line")
 
 
-def monthly_sheet_table(sheets: DataFrame, kind: str, fields: list[tuple[str, str]], with_state: bool) -> DataFrame:
-    """One row per state (or nationally) and period from sheets ``<kind>/<name>.csv``.
+def loaded_months(sheets: DataFrame, kind: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """One row per sheet ``<kind>/<name>.csv`` and period.
 
     Each measure comes from the header column whose name matches ignoring
     case; where several accepted lines share a period, the lowest line wins.
@@ -87,9 +92,13 @@ def monthly_sheet_table(sheets: DataFrame, kind: str, fields: list[tuple[str, st
     per_line = acc.select("sheet", "line_no", "period", *measures)
     names = [m for _, m in fields]
     best = per_line.groupBy("sheet", "period").agg(F.min(F.struct("line_no", *names)).alias("_b"))
-    out = best.select(F.regexp_extract("sheet", rf"^{kind}/(.*)\.csv$", 1).alias("state"),
-                      F.col("period").alias("Date_event"), *[F.col(f"_b.{m}").alias(m) for m in names])
-    return out if with_state else out.drop("state")
+    return best.select("sheet", F.col("period").alias("Date_event"), *[F.col(f"_b.{m}").alias(m) for m in names])
+
+
+def monthly_sheet_table(sheets: DataFrame, kind: str, fields: list[tuple[str, str]], with_state: bool) -> DataFrame:
+    """The months of all sheets of a kind, with the state that a sheet is named after if asked."""
+    state = [F.regexp_extract("sheet", rf"^{kind}/(.*)\.csv$", 1).alias("state")] if with_state else []
+    return loaded_months(sheets, kind, fields).select(*state, "Date_event", *[m for _, m in fields])
 
 
 def confidence_rows(sheets: DataFrame) -> DataFrame:
@@ -109,6 +118,35 @@ def inflation_rows(sheets: DataFrame) -> DataFrame:
                                INFLATION_FIELDS, False)
 
 
+# Named table -> (kind of sheet, its fields, pattern of the sheets that feed it, rows of the table).
+SHEET_TABLES = {
+    "confidence_index": ("confidence", CONFIDENCE_FIELDS, "confidence/%.csv", confidence_rows),
+    "commodity_prices": ("commodities", COMMODITY_FIELDS, "commodities/%.csv", commodity_rows),
+    "gdp_monthly": ("gdp", GDP_FIELDS, "gdp/national.csv", gdp_rows),
+    "inflation_monthly": ("inflation", INFLATION_FIELDS, "inflation/national.csv", inflation_rows),
+}
+
+
+def load_report(lines: DataFrame) -> DataFrame:
+    """For each sheet that feeds a table: how many of its lines were loaded, repeated or rejected, and what was loaded."""
+    target, months = F.lit(None).cast("string"), []
+    for name, (kind, fields, pattern, _) in SHEET_TABLES.items():
+        target = F.when(F.col("sheet").like(pattern), name).otherwise(target)
+        nulls = sum((F.col(m).isNull().cast("long") for _, m in fields), F.lit(0))
+        months.append(loaded_months(lines.where(F.col("sheet").like(pattern)), kind, fields).select("sheet", "Date_event", nulls.alias("nulls")))
+    loaded = reduce(DataFrame.unionByName, months).groupBy("sheet").agg(
+        F.count("*").alias("n_loaded"), F.sum("nulls").alias("n_nulls"), F.min("Date_event").alias("first_date"),
+        F.max("Date_event").alias("last_date"))
+    good = F.col("count_ok") & F.col("period").isNotNull()
+    read = data_lines(lines).groupBy("sheet").agg(F.count("*").alias("n_lines"), F.count_if(good).alias("n_accepted"))
+    every = clean_lines(lines).select("sheet").distinct().withColumn("target_table", target).where("target_table is not null")
+    count = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_lines", "n_accepted", "n_loaded", "n_nulls")}
+    return every.join(read, "sheet", "left").join(loaded, "sheet", "left").select(
+        "sheet", "target_table", count["n_lines"].alias("n_lines"), (count["n_lines"] - count["n_accepted"]).alias("n_rejected"),
+        (count["n_accepted"] - count["n_loaded"]).alias("n_repeated"), count["n_loaded"].alias("n_loaded"),
+        count["n_nulls"].alias("n_nulls"), "first_date", "last_date")
+
+
 def study_rows(df: DataFrame) -> DataFrame:
     return df.filter(in_study_period("Date_event"))
 
@@ -149,3 +187,23 @@ def gdp_monthly(spark: SparkSession, source_dir: str, out_dir: str | None = None
 def inflation_monthly(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the national inflation sheet as a monthly table."""
     return save_table(inflation_rows(_sheets(spark, source_dir)), table_root(spark, out_dir), "inflation_monthly")
+
+
+def load_csv_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the indicator CSV files below ``folder`` into four named tables, and report what became of each file.
+
+    Lines that can't be loaded go to the table ``csv_rejects``. A name gives its
+    former table until the new one is complete.
+    """
+    lines = write_step(csv_lines(spark, folder), "csv-lines")
+    for name, (_, _, _, rows) in SHEET_TABLES.items():
+        replace_table(rows(lines), name, out_dir)
+    replace_table(line_rejects(lines), "csv_rejects", out_dir, period=None)
+    return load_report(lines)
+
+
+def csv_tables_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stored sheets as CSV files and load the tables from these files."""
+    folder = f"{work_dir(spark)}/csv/{uuid.uuid4().hex}"
+    write_csv_files(_sheets(spark, source_dir), folder).collect()
+    return load_csv_tables(spark, folder, out_dir)

@@ -7,12 +7,14 @@ survive the loss of executors and cut the lineage of long plans.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 import zipfile
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, for tasks that write files of their own, and the folder's path there."""
+    store, inside = fs.FileSystem.from_uri(path) if re.match("[A-Za-z][A-Za-z0-9+.-]*:", path) else (fs.LocalFileSystem(), path)
+    return store, inside.rstrip("/")
+
+
 def table_root(spark: SparkSession, out_dir: str | None = None) -> str:
     """Folder holding the written tables: ``out_dir`` or ``<checkpoint dir>/tables``."""
     return (out_dir or f"{work_dir(spark)}/tables").rstrip("/")
