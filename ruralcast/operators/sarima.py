@@ -7,12 +7,13 @@ computed densely: the model's autocovariances come from a small linear system
 one-step predictions and their variances (the innovations), and σ² is
 concentrated out. Fitted values, residuals and scores use the same innovations.
 
-Spark groups each series into one ordered array; an Arrow-batched pandas UDF
-receives a batch of series and this module fits all of them together: every
-likelihood evaluation is one stacked NumPy computation over the batch.
+Spark makes a row of each series, model and starting point, climbs from each and
+keeps the highest (see ``operators.seasonal``). This module holds what a task
+computes for its rows: every function takes a stack of series, one per row.
 Parameters are kept stationary and invertible by the partial-autocorrelation
-transform (Monahan 1984), and maximized from the best point of a small grid
-by a damped Newton method with finite-difference derivatives.
+transform (Monahan 1984). Autoregressive ones run through ``tanh``, which spreads out
+the values close to 1 that series with a high mean need; moving-average ones run
+through ``sin``, so that a maximum on the edge of the region is a smooth one.
 """
 
 from __future__ import annotations
@@ -88,9 +89,14 @@ def _pacf_to_coefs(r: np.ndarray) -> np.ndarray:
     return phi
 
 
+def _is_moving(spec: Spec) -> np.ndarray:
+    """Which parameters belong to moving-average terms."""
+    return np.repeat([False, True, False, True], [spec.p, spec.q, spec.P, spec.Q])
+
+
 def constrain(spec: Spec, u: np.ndarray) -> np.ndarray:
     """Unconstrained (B, k) to stationary and invertible parameters (B, k)."""
-    r = np.tanh(u)
+    r = np.where(_is_moving(spec), np.sin(u) * (1 - 1e-9), np.tanh(u))
     out, i = [], 0
     for m, sign in ((spec.p, 1.0), (spec.q, -1.0), (spec.P, 1.0), (spec.Q, -1.0)):
         block = r[:, i:i + m]
@@ -158,15 +164,15 @@ def autocovariances(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     rhs = np.zeros((bsz, max(top, n)))
     for k in range(qb + 1):
         rhs[:, k] = np.sum(b[:, k:] * psi[:, :qb + 1 - k], axis=1)
-    gamma = np.zeros((bsz, max(n, pa + 1)))
-    if pa:
-        m = np.eye(pa + 1)[None, :, :] - np.einsum("bi,ikl->bkl", a, _lag_indicators(pa))
-        gamma[:, :pa + 1] = np.linalg.solve(m, rhs[:, :pa + 1, None])[:, :, 0]
-        for k in range(pa + 1, gamma.shape[1]):
-            gamma[:, k] = np.sum(a * gamma[:, k - 1::-1][:, :pa], axis=1) + rhs[:, k]
-    else:
-        gamma[:, :] = rhs[:, :gamma.shape[1]]
-    return gamma[:, :n]
+    if not pa:
+        return rhs[:, :n]
+    m = np.eye(pa + 1)[None, :, :] - (a @ _lag_indicators(pa).reshape(pa, -1)).reshape(bsz, pa + 1, pa + 1)
+    gamma = np.zeros((max(n, pa + 1), bsz))  # lags first, which keeps each step below in one piece of memory
+    gamma[:pa + 1] = np.linalg.solve(m, rhs[:, :pa + 1, None])[:, :, 0].T
+    lags = a.T.copy()
+    for k in range(pa + 1, len(gamma)):
+        gamma[k] = np.einsum("ib,ib->b", lags, gamma[k - pa:k][::-1]) + rhs[:, k]
+    return gamma[:n].T
 
 
 # ---------------------------------------------------------------------------
@@ -190,22 +196,20 @@ def durbin_levinson(gamma: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.nd
     flagged.
     """
     bsz, n = y.shape
-    v = np.empty((bsz, n))
-    e = np.empty((bsz, n))
-    phi = np.zeros((bsz, n))
-    v[:, 0] = gamma[:, 0]
-    e[:, 0] = y[:, 0]
-    ok = gamma[:, 0] > 0
+    gamma, y = np.ascontiguousarray(gamma.T), np.ascontiguousarray(y.T)  # time first, as above
+    v, e, phi = np.empty((n, bsz)), np.empty((n, bsz)), np.zeros((n, bsz))
+    v[0], e[0] = gamma[0], y[0]
+    ok = gamma[0] > 0
     for t in range(1, n):
-        prev = phi[:, :t - 1]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            kappa = (gamma[:, t] - np.einsum("bj,bj->b", prev, gamma[:, t - 1:0:-1])) / v[:, t - 1]
-        phi[:, :t - 1] = prev - kappa[:, None] * prev[:, ::-1]
-        phi[:, t - 1] = kappa
-        v[:, t] = v[:, t - 1] * (1.0 - kappa * kappa)
-        ok &= np.isfinite(kappa) & (v[:, t] > 0)
-        e[:, t] = y[:, t] - np.einsum("bj,bj->b", phi[:, :t], y[:, t - 1::-1])
-    return e, v, ok
+        prev = phi[:t - 1]
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            kappa = (gamma[t] - np.einsum("jb,jb->b", prev, gamma[t - 1:0:-1])) / v[t - 1]
+            phi[:t - 1] = prev - kappa * prev[::-1]
+            phi[t - 1] = kappa
+            v[t] = v[t - 1] * (1.0 - kappa * kappa)
+            ok &= np.isfinite(kappa) & (v[t] > 0)
+            e[t] = y[t] - np.einsum("jb,jb->b", phi[:t], y[t - 1::-1])
+    return e.T, v.T, ok
 
 
 def innovations(spec: Spec, params: np.ndarray, y: np.ndarray) -> Innovations:
@@ -223,36 +227,40 @@ def innovations(spec: Spec, params: np.ndarray, y: np.ndarray) -> Innovations:
 
 
 def concentrated_loglik(spec: Spec, u: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return innovations(spec, constrain(spec, u), y).loglik
+    """Log-likelihoods of unconstrained parameters, a part of the stack at a time so that it stays in the cache."""
+    return np.concatenate([innovations(spec, constrain(spec, u[i:i + 1024]), y[i:i + 1024]).loglik for i in range(0, len(u), 1024)])
 
 
 # ---------------------------------------------------------------------------
 # Maximization, batched over series
 # ---------------------------------------------------------------------------
 
-_LEVELS = np.arctanh(np.array([-0.9, -0.4, 0.4, 0.9]))
+# Partial autocorrelations of the grid of starting points, for autoregressive and moving-average terms.
+_AR_LEVELS = np.arctanh([-0.6, 0.1, 0.6, 0.93, 0.995])
+_MA_LEVELS = np.arcsin([-0.97, -0.5, 0.0, 0.5, 0.97])
 #: Hills of the likelihood surface that each series is climbed from.
-STARTS = 4
+STARTS = 6
 
 
-def _starting_points(spec: Spec, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The highest grid points of each series that top all their neighbours: (STARTS, B, k), and their values.
+def starting_points(spec: Spec, y: np.ndarray) -> list[np.ndarray]:
+    """For each series the highest grid points that top all their neighbours, up to ``STARTS``.
 
     Likelihoods of models with moving-average terms have several maxima, often
     with an autoregressive term that nearly cancels a moving-average one.
     """
-    k, bsz = spec.k, len(y)
-    points = np.stack([m.ravel() for m in np.meshgrid(*([_LEVELS] * k), indexing="ij")], axis=1)
-    values = np.stack([concentrated_loglik(spec, np.broadcast_to(p, (bsz, k)).copy(), y) for p in points])
-    surface = values.reshape(*([len(_LEVELS)] * k), bsz)
+    k, bsz, size = spec.k, len(y), len(_AR_LEVELS)
+    levels = [_MA_LEVELS if moving else _AR_LEVELS for moving in _is_moving(spec)]
+    points = np.stack([m.ravel() for m in np.meshgrid(*levels, indexing="ij")], axis=1)
+    values = np.stack([concentrated_loglik(spec, np.broadcast_to(p, (bsz, k)), y) for p in points])
+    surface = values.reshape(*([size] * k), bsz)
     top = np.isfinite(surface)
     for axis in range(k):
         low = np.full_like(surface.take([0], axis), -np.inf)
-        inner = surface.take(range(len(_LEVELS) - 1), axis), surface.take(range(1, len(_LEVELS)), axis)
+        inner = surface.take(range(size - 1), axis), surface.take(range(1, size), axis)
         top &= (surface >= np.concatenate([low, inner[0]], axis)) & (surface >= np.concatenate([inner[1], low], axis))
     hills = np.where(top.reshape(values.shape), values, -np.inf)
     best = np.argsort(-hills, axis=0, kind="stable")[:STARTS]
-    return points[best], np.take_along_axis(hills, best, axis=0)
+    return [points[own[np.isfinite(hills[own, i])]] for i, own in enumerate(best.T)]
 
 
 def _derivatives(spec: Spec, u: np.ndarray, fu: np.ndarray, y: np.ndarray,
@@ -295,32 +303,18 @@ def _ascent_step(hess: np.ndarray, grad: np.ndarray, damping: np.ndarray) -> np.
     return np.einsum("bij,bj->bi", v, coords)
 
 
-def maximize(spec: Spec, y: np.ndarray, max_iter: int = 200, h: float = 1e-4,
-             tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
-    """Unconstrained estimates (B, k) and their log-likelihoods (B,): the best of several climbs."""
-    starts, values = _starting_points(spec, y)
-    best_u, best_f = starts[0].copy(), np.full(len(y), -np.inf)
-    for start, value in zip(starts, values):
-        own = np.flatnonzero(np.isfinite(value))
-        if not own.size:
-            continue
-        u, f = _climb(spec, y[own], start[own], value[own], max_iter, h, tol)
-        better = f > best_f[own]
-        best_u[own[better]], best_f[own[better]] = u[better], f[better]
-    return best_u, best_f
+def climb(spec: Spec, y: np.ndarray, u: np.ndarray, max_iter: int = 60, h: float = 1e-4,
+          tol: float = 1e-7) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates (B, k), unconstrained, and their log-likelihoods (B,), each from its own starting point.
 
-
-def _climb(spec: Spec, y: np.ndarray, u: np.ndarray, fu: np.ndarray, max_iter: int, h: float,
-           tol: float) -> tuple[np.ndarray, np.ndarray]:
-    """Damped saddle-free Newton steps from ``u``, on the series that are still improving.
-
-    A series stops once a step gains less than ``tol`` in log-likelihood
+    Damped saddle-free Newton steps, on the series that are still improving. A series stops once a step gains less than ``tol`` in log-likelihood
     (Newton's last gain bounds the remaining distance to the maximum near an
     interior optimum; at the boundary of the stationary or invertible region the
     gains shrink geometrically).
     """
     bsz = len(y)
-    u, fu = u.copy(), fu.copy()
+    u = u.copy()
+    fu = concentrated_loglik(spec, u, y)
     lam = np.full(bsz, 1e-3)
     active = np.isfinite(fu)
     for _ in range(max_iter):
@@ -353,17 +347,6 @@ def _climb(spec: Spec, y: np.ndarray, u: np.ndarray, fu: np.ndarray, max_iter: i
     return u, fu
 
 
-@dataclass
-class FitResult:
-    params: np.ndarray
-    sigma2: np.ndarray
-    loglik: np.ndarray
-    ok: np.ndarray
-    errors: np.ndarray
-    scale: np.ndarray
-    std_errors: np.ndarray
-
-
 def opg_std_errors(spec: Spec, params: np.ndarray, y: np.ndarray, sigma2: np.ndarray,
                    h: float = 1e-5) -> np.ndarray:
     """Standard errors of (params, σ²) from the outer product of per-observation score vectors."""
@@ -376,7 +359,7 @@ def opg_std_errors(spec: Spec, params: np.ndarray, y: np.ndarray, sigma2: np.nda
         with np.errstate(divide="ignore", invalid="ignore"):
             return -0.5 * (LOG_2PI + np.log(v) + inn.errors ** 2 / v), inn
 
-    base, inn = contributions(params)
+    _, inn = contributions(params)
     scores = np.zeros((bsz, n, k + 1))
     for i in range(k):
         step = np.zeros_like(params)
@@ -395,32 +378,4 @@ def opg_std_errors(spec: Spec, params: np.ndarray, y: np.ndarray, sigma2: np.nda
             se[b] = np.where(d > 0, np.sqrt(np.abs(d)), np.nan)
         except np.linalg.LinAlgError:
             pass
-    _ = base
     return se
-
-
-def fit_batch(spec: Spec, y: np.ndarray, with_std_errors: bool = False) -> FitResult:
-    """Fit ``spec`` to every row of ``y`` (B, n); constant rows are marked not ok."""
-    bsz, n = y.shape
-    usable = (np.ptp(y, axis=1) > 0) & np.isfinite(y).all(axis=1)
-    params = np.full((bsz, spec.k), np.nan)
-    sigma2 = np.full(bsz, np.nan)
-    loglik = np.full(bsz, np.nan)
-    errors = np.full((bsz, n), np.nan)
-    scale = np.full((bsz, n), np.nan)
-    se = np.full((bsz, spec.k + 1), np.nan)
-    ok = np.zeros(bsz, dtype=bool)
-    if usable.any():
-        yu = y[usable]
-        u, fu = maximize(spec, yu)
-        p = constrain(spec, u)
-        inn = innovations(spec, p, yu)
-        good = np.isfinite(fu) & np.isfinite(inn.loglik)
-        idx = np.flatnonzero(usable)
-        params[idx], sigma2[idx], loglik[idx] = p, inn.sigma2, inn.loglik
-        errors[idx], scale[idx] = inn.errors, inn.scale
-        ok[idx] = good
-        if with_std_errors and good.any():
-            gi = idx[good]
-            se[gi] = opg_std_errors(spec, p[good], yu[good], inn.sigma2[good])
-    return FitResult(params, sigma2, loglik, ok, errors, scale, se)

@@ -10,6 +10,10 @@ JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,86 +109,94 @@ def with_residual_diagnostics(df: DataFrame, e: str) -> DataFrame:
 # Maximum-likelihood fits of many series
 # ---------------------------------------------------------------------------
 
+_NUMBERS = T.ArrayType(T.DoubleType())
 FIT_SCHEMA = T.StructType([
-    T.StructField("params", T.ArrayType(T.DoubleType())),
-    T.StructField("std_errors", T.ArrayType(T.DoubleType())),
-    T.StructField("sigma2", T.DoubleType()),
-    T.StructField("loglik", T.DoubleType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("errors", T.ArrayType(T.DoubleType())),
-    T.StructField("scale", T.ArrayType(T.DoubleType())),
-])
+    T.StructField("loglik", T.DoubleType()), T.StructField("params", _NUMBERS), T.StructField("std_errors", _NUMBERS),
+    T.StructField("sigma2", T.DoubleType()), T.StructField("errors", _NUMBERS), T.StructField("scale", _NUMBERS)])
+#: Series that are evaluated together.
 _CHUNK = 512
 
 
-def _fit_frame(ys, models, with_se: bool):
-    import numpy as np
-    import pandas as pd
-    out = [None] * len(ys)
-    groups: dict[tuple[str, int], list[int]] = {}
-    for i, (y, mdl) in enumerate(zip(ys, models)):
-        n = 0 if y is None else len(y)
-        groups.setdefault((mdl, n), []).append(i)
-    for (mdl, n), rows in groups.items():
-        spec = sm.parse_spec(mdl)
-        for start in range(0, len(rows), _CHUNK):
-            part = rows[start:start + _CHUNK]
-            if n == 0:
-                for i in part:
-                    out[i] = (None, None, None, None, "failed", None, None)
-                continue
-            y = np.array([np.asarray(ys[i], dtype=float) for i in part])
-            res = sm.fit_batch(spec, y, with_std_errors=with_se)
-            for j, i in enumerate(part):
-                if res.ok[j]:
-                    out[i] = (res.params[j].tolist(),
-                              [None if not np.isfinite(v) else float(v) for v in res.std_errors[j]],
-                              float(res.sigma2[j]), float(res.loglik[j]), "ok",
-                              res.errors[j].tolist(), res.scale[j].tolist())
-                else:
-                    out[i] = (None, None, None, None, "failed", None, None)
-    return pd.DataFrame(out, columns=[f.name for f in FIT_SCHEMA.fields])
+def _together(compute: Callable[[sm.Spec, list[int]], list], models: pd.Series, usable: pd.Series) -> list:
+    """Results of ``compute`` for the usable rows, computed together for rows of one model and length; None for others.
+
+    When a computation fails, its rows are halved until the one at fault is alone; that gets None.
+    """
+    out: list = [None] * len(models)
+    sizes = usable[usable > 0]
+    for (model, _), rows in sizes.groupby([models[sizes.index], sizes]).groups.items():
+        waiting = [list(rows[i:i + _CHUNK]) for i in range(0, len(rows), _CHUNK)]
+        while waiting:
+            part = waiting.pop()
+            try:
+                for i, result in zip(part, compute(sm.parse_spec(model), part)):
+                    out[i] = result
+            except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+                if len(part) > 1:
+                    waiting += [part[:len(part) // 2], part[len(part) // 2:]]
+    return out
+
+
+def _usable(y: np.ndarray | None) -> int:
+    """Length of a series that can be fitted, else 0."""
+    return len(y) if y is not None and len(y) and np.isfinite(y).all() and np.ptp(y) > 0 else 0
+
+
+@F.pandas_udf(T.ArrayType(_NUMBERS))
+def _starts(ys: pd.Series, models: pd.Series) -> pd.Series:
+    def compute(spec, rows):
+        return [p.tolist() for p in sm.starting_points(spec, np.stack(ys[rows]).astype(float))]
+    return pd.Series(_together(compute, models, ys.map(_usable)))
+
+
+def _climbs(ys: pd.Series, models: pd.Series, starts: pd.Series, with_std_errors: bool) -> pd.DataFrame:
+    def compute(spec, rows):
+        y = np.stack(ys[rows]).astype(float)
+        params = sm.constrain(spec, sm.climb(spec, y, np.stack(starts[rows]))[0])
+        inn = sm.innovations(spec, params, y)
+        errors = sm.opg_std_errors(spec, params, y, inn.sigma2) if with_std_errors else np.full((len(y), spec.k + 1), np.nan)
+        return [(ll, p.tolist(), [None if np.isnan(v) else v for v in se.tolist()], s2, e.tolist(), v.tolist()) if np.isfinite(ll) else None
+                for ll, p, se, s2, e, v in zip(inn.loglik.tolist(), params, errors, inn.sigma2.tolist(), inn.errors, inn.scale)]
+    sizes = ys.map(_usable).where(starts.notna(), 0)
+    return pd.DataFrame([r or (None,) * 6 for r in _together(compute, models, sizes)],
+                        columns=["loglik", "params", "std_errors", "sigma2", "errors", "scale"])
 
 
 @F.pandas_udf(FIT_SCHEMA)
-def _fit_udf(ys, models):
-    return _fit_frame(ys, models, with_se=False)
+def _climb(ys: pd.Series, models: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    return _climbs(ys, models, starts, with_std_errors=False)
 
 
 @F.pandas_udf(FIT_SCHEMA)
-def _fit_se_udf(ys, models):
-    return _fit_frame(ys, models, with_se=True)
+def _climb_with_errors(ys: pd.Series, models: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    return _climbs(ys, models, starts, with_std_errors=True)
 
 
 def fit_models(arrays: DataFrame, keys: list[str], models: list[str], with_std_errors: bool = False,
                min_length: int = 1) -> DataFrame:
     """Fit every model of ``models`` to every series; one row per key and model.
 
-    ``arrays`` holds ``keys``, ``periods`` and ``y`` (see ``series_arrays``).
-    Series are spread over one task per core first, so that fitting, which
-    is CPU-bound, uses the whole cluster however small the input is in bytes,
-    and each task fits as large a batch of series as possible at once. A failed or constant series gets status 'failed' and NULL results
-    and never stops the others.
+    ``arrays`` holds ``keys``, ``periods`` and ``y`` (see ``series_arrays``). Each
+    series and model gets a row per starting point. These rows are dealt over all
+    cores, since climbing costs time whatever the size in bytes, and the
+    highest point reached from any of them is the fit. A constant series, or one
+    whose fit fails, gets status 'failed' and NULL results and never stops the others.
     """
-    for m in models:
-        sm.parse_spec(m)
+    specs = [sm.parse_spec(m) for m in models]
     spark = arrays.sparkSession
     ship_package(spark)
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
-    spread = arrays.repartition(tasks, *keys) if keys else arrays.repartition(tasks)
-    per_model = spread.select(*keys, "periods", "y", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    fit = (_fit_se_udf if with_std_errors else _fit_udf)
-    usable = F.size("y") >= min_length
-    fitted = per_model.withColumn("_f", F.when(usable, fit(F.col("y"), F.col("model"))))
-    k_of = F.create_map(*[v for m in models for v in (F.lit(m), F.lit(sm.parse_spec(m).k + 1))])
-    n = F.size("y")
-    ll = F.col("_f.loglik")
-    kk = k_of[F.col("model")]
-    return fitted.select(
-        *keys, "model", "periods", "y", n.cast("int").alias("n"),
-        F.col("_f.params").alias("params"), F.col("_f.std_errors").alias("std_errors"),
-        F.col("_f.sigma2").alias("sigma2"), ll.alias("loglik"),
-        (F.lit(-2.0) * ll + F.lit(2.0) * kk).alias("aic"),
-        (F.lit(-2.0) * ll + kk * F.log(n.cast("double"))).alias("bic"),
-        F.coalesce(F.col("_f.status"), F.lit("failed")).alias("status"),
-        F.col("_f.errors").alias("errors"), F.col("_f.scale").alias("scale"))
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, 1)
+    rows = arrays.select(*keys, "periods", "y", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    usable = F.when(F.size("y") >= min_length, F.col("y"))
+    started = rows.repartition(tasks, *keys, "model").withColumn("starts", _starts(usable, "model"))
+    single = started.select(*keys, "model", "periods", "y", F.explode_outer("starts").alias("start"))
+    climbed = single.repartition(tasks, *keys, "model", "start").withColumn(
+        "fit", (_climb_with_errors if with_std_errors else _climb)(usable, "model", "start"))
+    best = climbed.groupBy(*keys, "model").agg(F.first("periods").alias("periods"), F.first("y").alias("y"),
+                                               F.max_by("fit", "fit.loglik").alias("fit"))
+    k = F.create_map(*[v for m, spec in zip(models, specs) for v in (F.lit(m), F.lit(spec.k + 1))])[F.col("model")]
+    n, loglik = F.size("y"), F.col("fit.loglik")
+    return best.select(
+        *keys, "model", "periods", "y", n.alias("n"), *[F.col(f"fit.{c}").alias(c) for c in ("params", "std_errors", "sigma2", "loglik")],
+        (F.lit(-2.0) * loglik + F.lit(2.0) * k).alias("aic"), (F.lit(-2.0) * loglik + k * F.log(n.cast("double"))).alias("bic"),
+        F.when(loglik.isNotNull(), "ok").otherwise("failed").alias("status"), F.col("fit.errors").alias("errors"), F.col("fit.scale").alias("scale"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ruralcast.operators import sarima as sm
+from ruralcast.operators import seasonal
 from ruralcast.operators.seasonal import fit_models
 
 
@@ -67,18 +69,42 @@ def test_arma_likelihood_with_moving_average_terms():
     assert gamma == pytest.approx([np.sum(psi[:3000 - k] * psi[k:]) for k in range(30)], abs=1e-9)
 
 
-def test_estimates_recover_parameters_and_reach_the_maximum():
+def _fits(spark, ys, models):
+    rows = spark.createDataFrame([(i, [float(v) for v in y]) for i, y in enumerate(ys)], "id int, y array<double>")
+    return {(r["id"], r["model"]): r for r in fit_models(rows.withColumn("periods", F.col("y")), ["id"], models).collect()}
+
+
+def test_estimates_recover_parameters_and_reach_the_maximum(spark):
     spec = sm.parse_spec(sm.DEFAULT_MODEL)
     ys = np.array([_simulate_sar(0.5, 0.4, 240, s) for s in range(4)])
-    res = sm.fit_batch(spec, ys)
-    assert res.ok.all()
-    assert np.abs(res.params[:, 0].mean() - 0.5) < 0.1 and np.abs(res.params[:, 1].mean() - 0.4) < 0.15
+    fits = _fits(spark, ys, [sm.DEFAULT_MODEL])
+    assert all(r["status"] == "ok" for r in fits.values())
+    params = np.array([fits[i, sm.DEFAULT_MODEL]["params"] for i in range(4)])
+    assert np.abs(params[:, 0].mean() - 0.5) < 0.1 and np.abs(params[:, 1].mean() - 0.4) < 0.15
     # no point of a fine grid is better than the estimate
     grid = np.linspace(-0.98, 0.98, 50)
     for b in range(2):
         pts = np.array([[p, q] for p in grid for q in grid])
         ll = sm.innovations(spec, pts, np.repeat(ys[b:b + 1], len(pts), axis=0)).loglik
-        assert res.loglik[b] >= ll.max() - 1e-6
+        assert fits[b, sm.DEFAULT_MODEL]["loglik"] >= ll.max() - 1e-6
+
+
+def test_maximum_on_the_edge_of_the_region(spark):
+    """An over-differenced series has its best moving-average term at -1."""
+    noise = np.random.default_rng(3).normal(size=61)
+    fit = _fits(spark, [np.diff(noise)], ["SARIMA(0, 0, 1)(0, 0, 0, 12)"])[0, "SARIMA(0, 0, 1)(0, 0, 0, 12)"]
+    spec = sm.parse_spec("SARIMA(0, 0, 1)(0, 0, 0, 12)")
+    grid = np.linspace(-1 + 1e-9, 1 - 1e-9, 4001)[:, None]
+    assert fit["loglik"] >= sm.innovations(spec, grid, np.repeat(np.diff(noise)[None, :], len(grid), axis=0)).loglik.max() - 1e-6
+
+
+def test_a_series_that_raises_leaves_the_others_scored():
+    def compute(spec, rows):
+        if 3 in rows:
+            raise np.linalg.LinAlgError("singular")
+        return [f"{spec.p} {i}" for i in rows]
+    models, sizes = pd.Series([sm.DEFAULT_MODEL] * 6), pd.Series([36, 36, 36, 36, 0, 24])
+    assert seasonal._together(compute, models, sizes) == ["1 0", "1 1", "1 2", None, None, "1 5"]
 
 
 def test_grid_of_candidates_on_spark_carries_on_past_failures(spark):
