@@ -143,3 +143,25 @@ def error_metrics(scored: DataFrame, keys: list[str], scale: int | None = 2) ->
     if scale is None:
         return agg
     return agg.select(*keys, "n", *[F.round(c, scale).alias(c) for c in ("mae", "mse", "rmse")])
+
+
+def variance_inflation(df: DataFrame, features: list[str], keys: list[str]) -> DataFrame:
+    """Per key and feature, ``vif`` = 1 / (1 - R²) of its least-squares fit on the other features, with an intercept.
+
+    Only rows without NULLs in ``features`` count. The factors are the diagonal of
+    the inverse correlation matrix, which column expressions find by elimination,
+    one feature at a time. NULL where the features are linearly dependent.
+    """
+    d, k = with_key_columns(df.dropna(subset=features), keys)
+    names = {(i, j): f"_m{i}_{j}" for i in range(len(features)) for j in range(len(features))}
+    stats = d.groupBy(*k).agg(*[F.covar_pop(features[i], features[j]).alias(n) for (i, j), n in names.items() if i <= j])
+    m = stats.select(*k, *[F.try_divide(names[min(i, j), max(i, j)], F.sqrt(F.col(names[i, i]) * F.col(names[j, j]))).alias(n)
+                           for (i, j), n in names.items()])
+    for p in range(len(features)):
+        pivot = F.when(F.abs(names[p, p]) > 1e-10, F.col(names[p, p]))
+        row = {j: F.col(names[p, j]) / pivot for j in range(len(features))}
+        m = m.select(*k, *[(1 / pivot if i == j == p else row[j] if i == p else -F.col(n) / pivot if j == p
+                            else F.col(n) - F.col(names[i, p]) * row[j]).alias(n) for (i, j), n in names.items()])
+    factors = [F.when(F.col(names[i, i]) < 1, 1.0).otherwise(F.col(names[i, i])) for i in range(len(features))]  # less is rounding
+    found = F.array(*[F.struct(F.lit(f).alias("feature"), v.alias("vif")) for f, v in zip(features, factors)])
+    return drop_key_columns(m.select(*k, F.inline(found)))

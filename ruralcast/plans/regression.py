@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruralcast.operators.regression import correlation_long, correlation_square, error_metrics, ols_fit, ols_predict
+from ruralcast.operators.regression import correlation_long, correlation_square, error_metrics, ols_fit, \
+    ols_predict, variance_inflation
 from ruralcast.plans.cleaning import standardized_of
 from ruralcast.plans.tables import PANEL_MEASURES
-from ruralcast.session import save_table, table_root
+from ruralcast.session import save_table, table_root, write_step
 from ruralcast.sources.raw import RawSources
 
 # model -> (target, features); coefficient columns are named after the features.
@@ -51,6 +52,22 @@ def model_table(fits: dict[str, DataFrame], metrics: DataFrame) -> DataFrame:
                     *[F.when(ok, F.col(c)).alias(c) for c in ("mae", "mse", "rmse")])
 
 
+def collinearity(std: DataFrame, correlations: DataFrame, fits: dict[str, DataFrame]) -> DataFrame:
+    """For each feature of both regressions: is it closer to another feature than to the target, and its variance inflation."""
+    parts = []
+    for model, (target, features) in MODELS.items():
+        own = correlations.where(F.col("var_a").isin(features) & F.col("var_b").isin([target, *features]) & (F.col("var_a") != F.col("var_b")))
+        by_feature = own.groupBy("state", F.col("var_a").alias("feature")).agg(
+            F.max(F.when(F.col("var_b") == target, F.col("corr"))).alias("corr_target"),
+            F.max(F.when(F.col("var_b") != target, F.abs("corr"))).alias("max_corr_feature"))
+        factors = variance_inflation(std.where(F.col(target).isNotNull()), features, ["state"]).join(
+            fits[model].where("status = 'ok'").select("state"), "state", "left_semi")
+        parts.append(by_feature.join(factors, ["state", "feature"], "left").select(
+            "state", F.lit(model).alias("model"), "feature", "corr_target", "max_corr_feature",
+            (F.col("max_corr_feature") > F.abs("corr_target")).alias("collinear"), "vif"))
+    return parts[0].unionByName(parts[1])
+
+
 def _std(spark: SparkSession, source_dir: str) -> DataFrame:
     return standardized_of(RawSources(spark, source_dir))
 
@@ -94,6 +111,12 @@ def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return error_metrics(ols_predict_job(spark, source_dir), ["state", "model"])
 
 
+def collinearity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the features of each regression are closer to each other than to the target, per state."""
+    std = _std(spark, source_dir)
+    return collinearity(std, write_step(correlation_long(std, PANEL_MEASURES, ["state"]), "correlations"), _fits(std))
+
+
 def regression_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The regression job: writes the model table, the scored rows and the correlation matrix."""
     root = table_root(spark, out_dir)

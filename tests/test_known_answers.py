@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ruralcast.functions.numbers import norm_cdf
 from ruralcast.operators.cleaning import clamp_outliers, iqr_fences, quartiles, zscore
-from ruralcast.operators.regression import correlation_long, error_metrics, ols_fit, ols_predict
+from ruralcast.operators.regression import correlation_long, error_metrics, ols_fit, ols_predict, variance_inflation
 from ruralcast.operators.series import acf_table, mackinnon_p_value, pacf_table, series_arrays
 from ruralcast.operators.seasonal import sar_forecast, sar_predictions, with_residual_diagnostics
+from ruralcast.plans import national, regression
 from ruralcast.plans.series import backfill_month_start_rows, month_start_samples
 
 
@@ -161,3 +162,47 @@ def test_backfill_takes_day_three_only_where_day_one_is_missing(spark):
     samples = {r.Date_event: (r.value, r.source_day) for r in month_start_samples(df, ids, d(2020, 1, 1), 5).collect()}
     assert samples == {d(2020, 1, 1): (1.0, 1), d(2020, 2, 1): (3.0, 3), d(2020, 3, 1): (5.0, 3),
                        d(2020, 4, 1): (None, None), d(2020, 5, 1): (7.0, 3)}
+
+
+def test_variance_inflation_matches_least_squares(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(40, 4)) * [1, 100, 0.01, 5] + [0, 1e4, 3, 0]
+    x[:, 3] += 4 * x[:, 0]
+    rows = [("a", *map(float, r)) for r in x] + [("b", float(i), 2.0 * i, float(i % 3), 1.0 * (i % 2)) for i in range(9)] + [("a", None, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "k string, p double, q double, r double, s double")
+    got = {(r.k, r.feature): r.vif for r in variance_inflation(df, ["p", "q", "r", "s"], ["k"]).collect()}
+    for i, name in enumerate("pqrs"):
+        others = np.column_stack([np.ones(len(x)), np.delete(x, i, axis=1)])
+        residuals = x[:, i] - others @ np.linalg.lstsq(others, x[:, i], rcond=None)[0]
+        assert got["a", name] == pytest.approx(x[:, i].var() / residuals.var())
+    assert all(got["b", name] is None for name in "pqrs")  # q is twice p
+
+
+def test_collinearity_compares_features_with_the_target(spark):
+    pairs = {("Value_credit", "Qty_credit"): 0.5, ("Value_credit", "Market_pib"): -0.6, ("Value_credit", "Rate_igpm"): None,
+             ("Market_pib", "Qty_credit"): -0.6, ("Market_pib", "Value_credit"): -0.6, ("Market_pib", "Rate_igpm"): 0.1}
+    long = spark.createDataFrame([("MT", a, b, r) for (a, b), r in pairs.items()], "state string, var_a string, var_b string, corr double")
+    std = spark.createDataFrame([("MT", *[float((i * k) % 7) for k in (1, 2, 3, 4, 5, 6)]) for i in range(9)],
+                                "state string, Qty_credit double, Value_credit double, Market_pib double, Rate_igpm double, "
+                                "Points_ice double, Rate_selic double")
+    fits = {m: spark.createDataFrame([("MT", "ok" if m == "demand" else "too_short")], "state string, status string") for m in regression.MODELS}
+    rows = {r.feature: r for r in regression.collinearity(std, long, fits).where("model = 'demand'").collect()}
+    assert (rows["Value_credit"].corr_target, rows["Value_credit"].max_corr_feature, rows["Value_credit"].collinear) == (0.5, 0.6, True)
+    assert rows["Market_pib"].collinear is False and rows["Market_pib"].vif >= 1  # a tie
+
+
+def test_national_report_names_short_and_good_fits(spark, out_dir):
+    rng = np.random.default_rng(4)
+    months = [(dt.date(2022 + i // 12, i % 12 + 1, 1), *[float(v) for v in rng.normal(size=19)]) for i in range(24)]
+    names = [c for c in national.PANEL_MEASURES]
+    panel = spark.createDataFrame([r[:1 + names.index("Rate_selic")] + (None,) + r[2 + names.index("Rate_selic"):] for r in months],
+                                  "Date_event date, " + ", ".join(f"{c} double" for c in names))
+    std = national.standardize_country(panel, out_dir)
+    assert std.columns == panel.columns and std.count() == 24 and std.where("Rate_selic is not null").isEmpty()
+    rows = {r.model: r for r in national.report_regressions(std, out_dir).collect()}
+    assert (rows["value"].n, rows["value"].status, rows["value"].mae) == (0, "too_short", None)
+    x = np.array(std.select("Value_credit", "Market_pib", "Rate_igpm", "Qty_credit").collect(), float)
+    beta = np.linalg.lstsq(np.column_stack([np.ones(24), x[:, :3]]), x[:, 3], rcond=None)[0]
+    assert (rows["demand"].n, rows["demand"].status) == (24, "ok")
+    assert [rows["demand"].intercept, *rows["demand"].coefficients] == pytest.approx(beta.tolist())
+    assert spark.table("national_correlations").count() == 361 and spark.table("national_scored_rows").count() == 24
