@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ruralcast.session import ship_package, write_step
 
@@ -42,8 +43,10 @@ PREFIXES = (3, 4, 5, 6)
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _WORDS = re.compile(r"[^\W\d_]+")
-#: Disguised spellings: letters mixed with look-alikes or separators, a letter three times, single letters in a row.
-_MIXED = re.compile(rf"(?=[^a-z]*[a-z])(?:[a-z{_SIGNS}][._-]?)*[{_SIGNS}](?:[._-]?[a-z{_SIGNS}])*|(?:[a-z][._*-]){{3,}}[a-z]")
+#: Disguised spellings: letters and look-alikes with a separator between some, or single letters in a row.
+_MIXED = re.compile(rf"[a-z{_SIGNS}](?:[._-]?[a-z{_SIGNS}])*")
+_LETTER, _SIGN = re.compile("[a-z]"), re.compile(f"[{_SIGNS}]")
+_SINGLE = re.compile(r"(?:[a-z][._*-]){3,}[a-z]")
 _TRIPLE = re.compile(r"([^\W\d_])\1\1")
 _SPACED = re.compile(rf"(?<!\S)(?:[a-z{_SIGNS}] +){{2,}}[a-z{_SIGNS}](?![^\s.,;!?])")
 #: Letters that are read together at most, from each letter of a spaced run on.
@@ -100,12 +103,12 @@ def decode_word(signs: str, model: dict[tuple[int, int], list[float]]) -> str:
     A state is the last two letters of the reading. A sign yields one of its
     letters, or nothing where it repeats the one before or merely separates.
     """
-    states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # readings are linked letters, the last one first
     before = ""
     for sign in signs:
         letters = LOOK_ALIKES.get(sign, sign if "a" <= sign <= "z" else "")
         cost = 0.0 if letters == sign else SIGN_COST
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
         for (a, b), (score, word) in states.items():
             if not letters or sign == before or (b and chr(96 + b) in letters and before in LOOK_ALIKES):
                 stay = score + (REPEAT_COST if letters else GAP_COST)
@@ -116,9 +119,19 @@ def decode_word(signs: str, model: dict[tuple[int, int], list[float]]) -> str:
                 c = ord(x) - 96
                 new = score + odds[c] + cost
                 if (b, c) not in after or after[b, c][0] < new:
-                    after[b, c] = new, word + x
+                    after[b, c] = new, (x, word)
         states, before = after, sign
-    return max((score + model[state][0], word) for state, (score, word) in states.items())[1]
+    ends = [(score + model[state][0], word) for state, (score, word) in states.items()]
+    highest = max(score for score, _ in ends)
+    return max(_spelled(word) for score, word in ends if score == highest)
+
+
+def _spelled(word: tuple) -> str:
+    letters = []
+    while word:
+        letter, word = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def token_words(token: str, model: dict[tuple[int, int], list[float]]) -> set[str]:
@@ -127,7 +140,7 @@ def token_words(token: str, model: dict[tuple[int, int], list[float]]) -> set[st
     if _TRIPLE.search(token):
         words |= {decode_word(w, model) for w in words}
     bare = token.strip(".,;:!?\"'()[]{}")
-    if _MIXED.fullmatch(bare):
+    if _SINGLE.fullmatch(bare) or _LETTER.search(bare) and _SIGN.search(bare) and _MIXED.fullmatch(bare):
         words.add(decode_word(bare, model))
     return words - {""}
 
@@ -289,11 +302,15 @@ def _logistic(x: np.ndarray, labels: np.ndarray, times: np.ndarray, pull: float
     return float(w[0]), float(w[1])
 
 
-def score(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1; NULL and empty texts get the score of a text without words."""
+def score(docs: DataFrame, scorer: Scorer, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``score_col`` from 0 to 1; NULL and empty texts get the score of a text without words.
+
+    A column of that name is replaced.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     sent = spark.sparkContext.broadcast(scorer)
+    docs = docs.drop(score_col)
     at = docs.columns.index(text_col)
 
     def batches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -301,10 +318,9 @@ def score(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:
         features = TextFeatures(scorer.model, scorer.evidence)
         for t in tables:
             found = [scorer.score(features.of(x.as_py())) for x in t.column(at)]
-            yield pa.RecordBatch.from_arrays([*t.columns, pa.array(found, pa.float64())], [*t.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*t.columns, pa.array(found, pa.float64())], [*t.schema.names, score_col])
 
-    schema = docs.drop("toxicity").schema
-    return docs.drop("toxicity").mapInArrow(batches, schema.add("toxicity", "double"))
+    return docs.mapInArrow(batches, T.StructType([*docs.schema.fields, T.StructField(score_col, T.DoubleType())]))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
