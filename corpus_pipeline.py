@@ -21,7 +21,8 @@ TOXIC_SCORE = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the scorer, learnt from all labels, does not take for toxic."""
     scorer = toxicity.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return toxicity.score(docs, scorer).where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
+    own = "_".join(["toxicity", *docs.columns])  # no column of the documents can have this name
+    return toxicity.score(docs, scorer, score_col=own).where(F.col(own) < TOXIC_SCORE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
