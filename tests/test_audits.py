@@ -61,7 +61,9 @@ def test_several_starts_reach_the_highest_hill():
     rng = np.random.default_rng(0)
     y = rng.standard_normal((10, 36))
     spec = sarima.parse_spec("SARIMA(1, 0, 1)(1, 0, 0, 12)")
-    _, found = sarima.maximize(spec, y)
-    grid = [sarima.concentrated_loglik(spec, np.tile(np.arctanh([a, b, c]), (10, 1)), y)
+    starts = sarima.starting_points(spec, y)
+    assert all(1 < len(s) <= sarima.STARTS for s in starts)
+    found = np.array([sarima.climb(spec, np.tile(own, (len(s), 1)), s)[1].max() for own, s in zip(y, starts)])
+    grid = [sarima.innovations(spec, np.tile([a, b, c], (10, 1)), y).loglik
             for a in (-0.7, 0.0, 0.7) for b in (-0.7, 0.0, 0.7) for c in (-0.5, 0.0, 0.5)]
     assert (found >= np.max(grid, axis=0) - 1e-9).all()
