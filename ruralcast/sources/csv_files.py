@@ -54,7 +54,7 @@ def scan_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     ``line`` tell where a row comes from. Empty lines are left out.
     """
     lines = csv_lines(spark, folder).withColumn("line", F.regexp_replace("line", "\r\\z", "")).where("line != ''")
-    names = F.transform(F.split(F.regexp_replace("line", "^﻿", ""), ",", -1), lambda n: F.lower(F.trim(n)))
+    names = F.transform(F.split(F.regexp_replace("line", "^\ufeff", ""), ",", -1), lambda n: F.lower(F.trim(n)))
     headers = lines.where("line_no = 1").select("sheet", names.alias("names"))
     rows = lines.where("line_no > 1").join(headers, "sheet").withColumn("fields", F.split("line", ",", -1))
     texts = {f.name: F.get("fields", F.array_position("names", f.name.lower()).cast("int") - 1) for f in schema}
