@@ -38,13 +38,13 @@ def replace_table(df: DataFrame, name: str, out_dir: str | None = None, period:
                   by_month: bool = False) -> DataFrame:
     """Write ``df`` as table ``name`` in place of the former one, and return the table.
 
-    Rows are kept in the order of ``period``, if given. With ``by_month`` each value
+    Rows are kept in the order of ``period``, if there is such a column. With ``by_month`` each value
     of ``period`` gets a folder of its own, so that :func:`replace_months` can
     replace it. Rows whose period is NULL are kept, too.
     """
     spark = df.sparkSession
     folder = f"{table_root(spark, out_dir)}/named/{name}-{uuid.uuid4().hex}"
-    writer = (in_date_order(df, period) if period else df).write
+    writer = (in_date_order(df, period) if period in df.columns else df).write
     with shuffles_freed(spark):
         (writer.partitionBy(period) if by_month else writer).parquet(folder)
     source = "SELECT * FROM " if not by_month else f"SELECT {', '.join(_quoted(c) for c in df.columns)} FROM "

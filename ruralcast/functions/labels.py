@@ -41,16 +41,14 @@ def _jvm_normalize(c: Column) -> Column:
 def normalize_label_column(df: DataFrame, column: str) -> DataFrame:
     """Replace ``column`` by its normalized label; NULL stays NULL.
 
-    Rows are split in two branches that share the upstream plan: Latin-1 text
-    is handled by JVM expressions, and only the remainder goes through the
-    Arrow-batched Python function.
+    Latin-1 text is handled by JVM expressions. The Arrow-batched Python
+    function gets NULL in its place, so only the other labels are sent to it and
+    the rows are read once.
     """
     ship_package(df.sparkSession)
     c = F.col(column)
-    simple = c.isNull() | c.rlike(_LATIN1_ONLY)
-    fast = df.filter(simple).withColumn(column, _jvm_normalize(c))
-    slow = df.filter(~simple).withColumn(column, _normalize_udf(c))
-    return fast.unionByName(slow)
+    other = _normalize_udf(F.when(~c.rlike(_LATIN1_ONLY), c))
+    return df.withColumn(column, F.coalesce(other, _jvm_normalize(c)))
 
 
 def normalize_small_label_column(df: DataFrame, column: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Pearson correlation matrices and least-squares fits, per key.
 
-Both reduce the rows to sufficient statistics with grouped aggregates that
-Spark combines map-side: co-moments for every pair of measures, and the
-covariance matrix of target and features for a fit. Only these statistics,
-one small row per key, reach the per-key solve, which runs with NumPy in a
-``mapInPandas`` over that small table. No input row leaves the executors.
+Both reduce the rows to sufficient statistics before anything is shuffled: sums
+of products for every pair of measures, and the covariance matrix of target and
+features for a fit. Only these statistics, one small row per key, reach the
+per-key solve, which runs with NumPy in a ``mapInPandas`` over that small table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,27 +21,57 @@ from ruralcast.session import ship_package
 from ruralcast.operators.keys import drop_key_columns, join_on_keys, with_key_columns
 
 
+def _pair_sums(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For rows of measures (NaN: missing), what each two measures x and y add up to where both are there."""
+    there = ~np.isnan(values)
+    v, mask = np.where(there, values, 0.0), there.astype(float)
+    low = np.stack([np.where(there, values, np.inf)[rows].min(axis=0, initial=np.inf) for rows in there.T], axis=1)
+    high = np.stack([np.where(there, values, -np.inf)[rows].max(axis=0, initial=-np.inf) for rows in there.T], axis=1)
+    x, xx = v.T @ mask, (v * v).T @ mask
+    return {"n": mask.T @ mask, "x": x, "y": x.T, "xx": xx, "yy": xx.T, "xy": v.T @ v,
+            "x_low": low, "y_low": low.T, "x_high": high, "y_high": high.T}
+
+
 def correlation_long(df: DataFrame, cols: list[str], keys: list[str], scale: int = 2) -> DataFrame:
     """Pearson r of every ordered pair of ``cols`` per key, over rows where both are non-NULL.
 
     NULL when fewer than two such rows or when either measure is constant on
-    them. Each row is expanded to the ``c (c + 1) / 2`` unordered pairs, then
-    reduced per key and pair; the mirror half is copied, so r(a, b) = r(b, a).
+    them. Values that are not finite count as NULL. Rows stay as wide as they are:
+    the rows of a key in a batch are reduced to one matrix product, and only these
+    sums are spread to the ``c (c + 1) / 2`` unordered pairs and added up; the
+    mirror half is copied, so r(a, b) = r(b, a). Measures are taken as distances
+    from the key's mean, so large values with a small spread lose no digits.
     """
+    ship_package(df.sparkSession)
     d, k = with_key_columns(df, keys)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    exploded = d.select(*k, F.inline(F.array(*[
-        F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in pairs])))
-    stats = exploded.groupBy(*k, "var_a", "var_b").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.round(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))), scale))
-    upper = stats.select(*k, "var_a", "var_b", r.alias("corr"))
-    lower = upper.filter(F.col("var_a") != F.col("var_b")).select(
-        *k, F.col("var_b").alias("var_a"), F.col("var_a").alias("var_b"), "corr")
-    return drop_key_columns(upper.unionByName(lower))
+    values = [f"_x{i}" for i in range(len(cols))]
+    rows = d.select(*k, *[F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")).alias(v)
+                          for c, v in zip(cols, values)])
+    means = rows.groupBy(*k).agg(*[F.avg(v).alias(f"_mean{v}") for v in values])
+    centred = join_on_keys(rows, means, k).select(F.struct(*k).alias("key"), *[(F.col(v) - F.col(f"_mean{v}")).alias(v) for v in values])
+    upper = np.triu_indices(len(cols))
+    fields = list(_pair_sums(np.zeros((0, len(cols)))))
+
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = list(pd.Series(range(batch.num_rows)).groupby([str(v) for v in batch.column(0).to_pylist()]).indices.values())
+            matrix = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns[1:]], axis=1)
+            sums = [_pair_sums(matrix[at]) for at in own]
+            yield pa.record_batch([batch.column(0).take(pa.array([at[0] for at in own], pa.int64())),
+                                   *[pa.array([s[f][upper] for s in sums], pa.list_(pa.float64())) for f in fields]], ["key", *fields])
+
+    schema = T.StructType([centred.schema["key"], *[T.StructField(f, T.ArrayType(T.DoubleType())) for f in fields]])
+    partial = centred.mapInArrow(reduced, schema).select("key", F.posexplode(F.arrays_zip(*fields)).alias("pair", "s"))
+    total = partial.groupBy("key", "pair").agg(
+        *[(F.min if f.endswith("low") else F.max if f.endswith("high") else F.sum)(f"s.{f}").alias(f) for f in fields])
+    n, x, y = F.col("n"), F.col("x"), F.col("y")
+    r = (F.col("xy") - x * y / n) / F.sqrt((F.col("xx") - x * x / n) * (F.col("yy") - y * y / n))
+    defined = (n >= 2) & (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    a, b = (F.array(*[F.lit(cols[i]) for i in side])[F.col("pair")] for side in upper)
+    found = total.select("key", a.alias("a"), b.alias("b"), F.when(defined, F.round(r, scale)).alias("corr"))
+    sides = F.array_distinct(F.array(F.struct(F.col("a").alias("var_a"), F.col("b").alias("var_b")),
+                                     F.struct(F.col("b").alias("var_a"), F.col("a").alias("var_b"))))
+    return drop_key_columns(found.select("key.*", "corr", F.inline(sides)).select(*k, "var_a", "var_b", "corr"))
 
 
 def correlation_square(long: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.operators.cleaning import (clamp_column, clamp_outliers, column_moments, flag_column, flag_outliers,
                                           iqr_fences, quartiles, zscore)
 from ruralcast.plans import contracts as con
 from ruralcast.plans.tables import PANEL_KEYS, PANEL_MEASURES, build_panel, demand_table, factor_table, macro_rows, \
     panel_rows
-from ruralcast.session import save_table, table_root, work_dir
+from ruralcast.session import table_root, work_dir
 from ruralcast.sources.raw import RawSources
 
 # The measures whose outliers are clamped to their fences; the other seven keep their z-scores.
@@ -38,11 +39,11 @@ def standardize(panel: DataFrame, root: str | None = None) -> DataFrame:
     z = zscore(panel, PANEL_MEASURES, ["state"])
     fences = panel_fences(z)
     if root:
-        fences = save_table(fences, root, "panel_fences")
+        fences = replace_table(fences, "panel_fences", root)
     else:
         fences = fences.checkpoint()
     std = clamp_outliers(z, fences, CLAMPED_MEASURES, ["state"])
-    return save_table(std, root, "standardized_panel") if root else std
+    return replace_table(std, "standardized_panel", root) if root else std
 
 
 def standardized_of(src: RawSources) -> DataFrame:

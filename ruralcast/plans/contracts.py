@@ -21,9 +21,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.functions.dates import STUDY_MONTHS, STUDY_START, in_study_period, month_sequence, month_start
 from ruralcast.functions.labels import normalize_label_column, normalize_small_label_column
-from ruralcast.session import bounded_broadcast, save_table, table_root, write_step
+from ruralcast.session import bounded_broadcast, table_root, write_step
 from ruralcast.sources.raw import RawSources
 
 CURRENT_COLUMNS = ["contract_id", "revision", "municipality_id", "signed_on", "product", "program", "purpose",
@@ -186,7 +187,7 @@ def current_contracts(spark: SparkSession, source_dir: str, out_dir: str | None
     """Upsert the contract feed into one current row per contract and write that table."""
     src = RawSources(spark, source_dir)
     cur = current_contract_rows(src("credit_contracts"))
-    return save_table(cur, table_root(spark, out_dir), "current_contracts")
+    return replace_table(cur, "current_contracts", out_dir)
 
 
 def late_contract_merge(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -199,9 +200,9 @@ def late_contract_merge(spark: SparkSession, source_dir: str, out_dir: str | Non
     root = table_root(spark, out_dir)
     feed = RawSources(spark, source_dir)("credit_contracts")
     early = F.coalesce(F.col("loaded_at") < F.lit(first_load_end), F.lit(False))
-    before = save_table(current_contract_rows(feed.filter(early)), root, "current_contracts")
+    before = replace_table(current_contract_rows(feed.filter(early)), "current_contracts", root)
     newer = write_step(current_contract_rows(feed.filter(~early)), "late_contracts")
-    after = save_table(merge_current(before, newer), root, "current_contracts")
+    after = replace_table(merge_current(before, newer), "current_contracts", root)
     return merge_report(before, newer, after)
 
 
@@ -209,7 +210,7 @@ def contract_rejects(spark: SparkSession, source_dir: str, out_dir: str | None =
     """Validate every contract delivery and write the failed checks to a quarantine table."""
     src = RawSources(spark, source_dir)
     rej = delivery_rejects(src("credit_contracts"), src("municipalities"))
-    return save_table(rej, table_root(spark, out_dir), "contract_rejects")
+    return replace_table(rej, "contract_rejects", out_dir)
 
 
 def monthly_credit_by_municipality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.functions.dates import months_after
 from ruralcast.functions.numbers import norm_cdf
 from ruralcast.operators import sarima as sm
@@ -18,7 +19,7 @@ from ruralcast.operators.seasonal import fit_models, sar_forecast, sar_predictio
 from ruralcast.plans.diagnostics import MUNICIPALITY, adf_rows, demand_arrays, long_series, with_verdict
 from ruralcast.plans.cleaning import standardized_of
 from ruralcast.operators.series import acf_table, pacf_table, series_arrays
-from ruralcast.session import save_table, table_root
+from ruralcast.session import table_root
 from ruralcast.sources.raw import RawSources
 
 STEPS = 6
@@ -131,7 +132,7 @@ def _default(spark: SparkSession, source_dir: str) -> DataFrame:
 def sarima_fit(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maximum-likelihood fit of (1,0,0)(1,0,0,12) for every demand series; writes the model table."""
     table = fit_table(_default(spark, source_dir), MUNICIPALITY)
-    return save_table(table, table_root(spark, out_dir), "sarima_models")
+    return replace_table(table, "sarima_models", out_dir)
 
 
 def sarima_fitted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,13 +143,13 @@ def sarima_fitted(spark: SparkSession, source_dir: str) -> DataFrame:
 def seasonal_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Six monthly forecasts per demand series from the fitted default model; writes them."""
     fits = _default(spark, source_dir).filter(F.col("status") == "ok")
-    return save_table(forecast_rows(fits, MUNICIPALITY), table_root(spark, out_dir), "seasonal_forecast")
+    return replace_table(forecast_rows(fits, MUNICIPALITY), "seasonal_forecast", out_dir)
 
 
 def sarima_grid(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five candidate models per demand series, scored; writes the scores table."""
     scores = grid_scores(_demand(spark, source_dir), MUNICIPALITY)
-    return save_table(scores, table_root(spark, out_dir), "sarima_scores")
+    return replace_table(scores, "sarima_scores", out_dir)
 
 
 def model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,14 +176,14 @@ def forecast_report(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     root = table_root(spark, out_dir)
     arrays = _demand(spark, source_dir).checkpoint()
-    verdict = save_table(with_verdict(adf_rows(arrays, MUNICIPALITY)), root, "stationarity")
-    save_table(acf_table(arrays, MUNICIPALITY), root, "demand_acf")
-    save_table(pacf_table(arrays, MUNICIPALITY), root, "demand_pacf")
-    scores = save_table(grid_scores(arrays, MUNICIPALITY), root, "sarima_scores")
+    verdict = replace_table(with_verdict(adf_rows(arrays, MUNICIPALITY)), "stationarity", root)
+    replace_table(acf_table(arrays, MUNICIPALITY), "demand_acf", root)
+    replace_table(pacf_table(arrays, MUNICIPALITY), "demand_pacf", root)
+    scores = replace_table(grid_scores(arrays, MUNICIPALITY), "sarima_scores", root)
     best = rank_models(scores, MUNICIPALITY).filter(F.col("rank") == 1).select(
         *MUNICIPALITY, F.col("model").alias("best_model"))
     fits = default_fits(arrays, MUNICIPALITY).checkpoint()
-    fc = save_table(forecast_rows(fits.filter(F.col("status") == "ok"), MUNICIPALITY), root, "seasonal_forecast")
+    fc = replace_table(forecast_rows(fits.filter(F.col("status") == "ok"), MUNICIPALITY), "seasonal_forecast", root)
     steps = arrays.select(*MUNICIPALITY, F.posexplode(months_after(F.element_at("periods", -1), STEPS))
                           .alias("i", "Date_event")).select(*MUNICIPALITY, (F.col("i") + 1).cast("int").alias("step"),
                                                             "Date_event")
@@ -207,7 +208,7 @@ def panel_seasonal_forecast(spark: SparkSession, source_dir: str, out_dir: str |
                       F.when(ok, F.col("loglik")).alias("loglik"))
     out = steps.join(est, "state", "left").join(fc.select("state", "step", "forecast"), ["state", "step"], "left")
     res = out.select("state", "step", "Date_event", "phi", "seasonal_phi", "loglik", "forecast")
-    return save_table(res, table_root(spark, out_dir), "panel_seasonal_forecast")
+    return replace_table(res, "panel_seasonal_forecast", out_dir)
 
 
 def long_series_last(longs: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.operators.regression import correlation_long, correlation_square, error_metrics, ols_fit, \
     ols_predict, variance_inflation
 from ruralcast.plans.cleaning import standardized_of
 from ruralcast.plans.tables import PANEL_MEASURES
-from ruralcast.session import save_table, table_root, write_step
+from ruralcast.session import table_root, write_step
 from ruralcast.sources.raw import RawSources
 
 # model -> (target, features); coefficient columns are named after the features.
@@ -122,6 +123,6 @@ def regression_report(spark: SparkSession, source_dir: str, out_dir: str | None
     root = table_root(spark, out_dir)
     std = _std(spark, source_dir)
     fits = _fits(std)
-    save_table(correlation_long(std, PANEL_MEASURES, ["state"]), root, "correlation_matrix")
-    scored = save_table(scored_rows(std, fits), root, "ols_predict")
-    return save_table(model_table(fits, error_metrics(scored, ["state", "model"])), root, "regression_models")
+    replace_table(correlation_long(std, PANEL_MEASURES, ["state"]), "correlation_matrix", root)
+    scored = replace_table(scored_rows(std, fits), "ols_predict", root)
+    return replace_table(model_table(fits, error_metrics(scored, ["state", "model"])), "regression_models", root)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ruralcast.catalog import replace_table
 from ruralcast.functions.dates import STUDY_END, STUDY_MONTHS, STUDY_START, in_study_period, month_sequence, month_start
-from ruralcast.session import bounded_broadcast, save_table, table_root, write_step
+from ruralcast.session import bounded_broadcast, write_step
 from ruralcast.sources.payloads import is_json_array, is_ok_response, payload_elements
 from ruralcast.sources.raw import RawSources
 from ruralcast.sources.series_api import scan_series_api, store_responses
@@ -120,13 +120,13 @@ def measure_series_ids(catalog: DataFrame, measure: str) -> DataFrame:
 def series_observations(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explode API payloads into validated observations, latest request winning, and write them."""
     obs = observations(RawSources(spark, source_dir)("series_payloads"))
-    return save_table(obs, table_root(spark, out_dir), "series_observations")
+    return replace_table(obs, "series_observations", out_dir)
 
 
 def series_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """List every unusable API response and payload element and write them to quarantine."""
     rej = payload_rejects(RawSources(spark, source_dir)("series_payloads"))
-    return save_table(rej, table_root(spark, out_dir), "series_rejects")
+    return replace_table(rej, "series_rejects", out_dir)
 
 
 def series_extent(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ruralcast.functions.dates import in_study_period, parse_dmy
 from ruralcast.functions.numbers import parse_number
 from ruralcast.catalog import replace_table
-from ruralcast.session import save_table, table_root, work_dir, write_step
+from ruralcast.session import work_dir, write_step
 from ruralcast.sources.csv_files import csv_lines, write_csv_files
 from ruralcast.sources.raw import RawSources
 
@@ -166,27 +166,27 @@ def sheet_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sheet_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the indicator CSV lines that cannot be loaded to a quarantine table."""
-    return save_table(line_rejects(_sheets(spark, source_dir)), table_root(spark, out_dir), "sheet_rejects")
+    return replace_table(line_rejects(_sheets(spark, source_dir)), "sheet_rejects", out_dir)
 
 
 def confidence_index(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the confidence-index sheets as one monthly table per state."""
-    return save_table(confidence_rows(_sheets(spark, source_dir)), table_root(spark, out_dir), "confidence_index")
+    return replace_table(confidence_rows(_sheets(spark, source_dir)), "confidence_index", out_dir)
 
 
 def commodity_prices(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the commodity-price sheets as one monthly table per state."""
-    return save_table(commodity_rows(_sheets(spark, source_dir)), table_root(spark, out_dir), "commodity_prices")
+    return replace_table(commodity_rows(_sheets(spark, source_dir)), "commodity_prices", out_dir)
 
 
 def gdp_monthly(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the national GDP sheet as a monthly table."""
-    return save_table(gdp_rows(_sheets(spark, source_dir)), table_root(spark, out_dir), "gdp_monthly")
+    return replace_table(gdp_rows(_sheets(spark, source_dir)), "gdp_monthly", out_dir)
 
 
 def inflation_monthly(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the national inflation sheet as a monthly table."""
-    return save_table(inflation_rows(_sheets(spark, source_dir)), table_root(spark, out_dir), "inflation_monthly")
+    return replace_table(inflation_rows(_sheets(spark, source_dir)), "inflation_monthly", out_dir)
 
 
 def load_csv_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

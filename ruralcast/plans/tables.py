@@ -20,12 +20,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.plans import certificates as cert
 from ruralcast.plans import contracts as con
 from ruralcast.plans import series as ser
 from ruralcast.plans import sheets as sh
 from ruralcast.plans import weather as wx
-from ruralcast.session import save_table, table_root
+from ruralcast.session import table_root
 from ruralcast.sources.raw import RawSources
 
 DEMAND_MEASURES = ["Qty_credit", "Value_credit", "Rate_credit", "Qty_cra", "Price_cra"]
@@ -115,10 +116,10 @@ def national_rows(src: RawSources) -> DataFrame:
 
 def build_panel(src: RawSources, root: str) -> DataFrame:
     """Write the three source tables, then the panel assembled from them."""
-    demand = save_table(demand_table(src), root, "credit_demand_table")
-    factors = save_table(factor_table(src), root, "product_factor_table")
-    macro = save_table(macro_rows(src), root, "macro_table")
-    return save_table(panel_rows(demand, factors, macro), root, "indicator_panel")
+    demand = replace_table(demand_table(src), "credit_demand_table", root)
+    factors = replace_table(factor_table(src), "product_factor_table", root)
+    macro = replace_table(macro_rows(src), "macro_table", root)
+    return replace_table(panel_rows(demand, factors, macro), "indicator_panel", root)
 
 
 # ---------------------------------------------------------------------------
@@ -127,17 +128,17 @@ def build_panel(src: RawSources, root: str) -> DataFrame:
 
 def credit_demand_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the credit-demand table per state and month."""
-    return save_table(demand_table(RawSources(spark, source_dir)), table_root(spark, out_dir), "credit_demand_table")
+    return replace_table(demand_table(RawSources(spark, source_dir)), "credit_demand_table", out_dir)
 
 
 def product_factor_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the productivity-factor table per state and month."""
-    return save_table(factor_table(RawSources(spark, source_dir)), table_root(spark, out_dir), "product_factor_table")
+    return replace_table(factor_table(RawSources(spark, source_dir)), "product_factor_table", out_dir)
 
 
 def macro_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the national macroeconomic table per month."""
-    return save_table(macro_rows(RawSources(spark, source_dir)), table_root(spark, out_dir), "macro_table")
+    return replace_table(macro_rows(RawSources(spark, source_dir)), "macro_table", out_dir)
 
 
 def indicator_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,4 +148,4 @@ def indicator_panel(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def national_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble and write the 19-measure monthly panel of the whole country."""
-    return save_table(national_rows(RawSources(spark, source_dir)), table_root(spark, out_dir), "national_panel")
+    return replace_table(national_rows(RawSources(spark, source_dir)), "national_panel", out_dir)

@@ -50,28 +50,6 @@ def table_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return (out_dir or f"{work_dir(spark)}/tables").rstrip("/")
 
 
-def save_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace table ``name`` under ``root`` with ``df`` and return the written rows.
-
-    The write overwrites the whole table, so a rerun, or a rerun after a stop
-    half-way through the write, leaves exactly one copy of the rows. The rows
-    returned are read from a copy of their own, so they stay readable when a
-    later job replaces the table; the copy also cuts the lineage.
-    """
-    path = f"{root}/{name}"
-    df = write_step(df, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table written by :func:`save_table`."""
-    return spark.read.parquet(f"{root}/{name}")
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ruralcast.catalog import replace_table
 from ruralcast.operators import sarima, series as ops
 from ruralcast.plans import contracts, series
-from ruralcast.session import save_table
 from ruralcast.sources.payloads import is_json_array
 from ruralcast.streaming.upsert import append_batch, newest_rows
 
@@ -42,9 +42,9 @@ def test_payloads_are_whole_arrays(spark, text, whole):
 
 
 def test_returned_rows_outlive_their_table(spark, out_dir):
-    first = save_table(spark.range(5).toDF("n"), out_dir, "replaced")
-    save_table(spark.range(9).toDF("n"), out_dir, "replaced")
-    assert first.count() == 5 and spark.read.parquet(f"{out_dir}/replaced").count() == 9
+    first = replace_table(spark.range(5).toDF("n"), "replaced", out_dir)
+    replace_table(spark.range(9).toDF("n"), "replaced", out_dir)
+    assert first.count() == 5 and spark.table("replaced").count() == 9
 
 
 def test_repeated_batches_replace_only_themselves(spark, out_dir):

@@ -39,6 +39,33 @@ def test_zscore_is_null_for_a_constant_key(spark):
     assert got == {("a", None), ("b", -0.71), ("b", 0.71)}
 
 
+def test_correlations_pair_by_pair(spark):
+    rng = np.random.default_rng(3)
+    cols = [f"m{i}" for i in range(5)]
+    rows = []
+    for key in ("a", "b", None):
+        values = rng.standard_normal((80, 5)) + 1e6 * (key == "b")  # large values with a small spread
+        values[:, 1] += values[:, 0]
+        values[:, 3] = 0.37  # constant
+        values[rng.random((80, 5)) < 0.3] = np.nan
+        values[2:, 4] = np.where(np.isnan(values[2:, 0]), values[2:, 4], np.nan)  # hardly ever beside m0
+        rows += [(key, *[None if np.isnan(v) else float(v) for v in r]) for r in values]
+    df = spark.createDataFrame(rows, "k string, " + ", ".join(f"{c} double" for c in cols))
+    found = correlation_long(df.repartition(7), cols, ["k"], scale=6)
+    got = {(r.k, r.var_a, r.var_b): r["corr"] for r in found.collect()}
+    assert len(got) == found.count() == 3 * 25
+    for (key, a, b), r in got.items():
+        both = np.array([[row[1 + cols.index(c)] for c in (a, b)] for row in rows if row[0] == key], float)
+        both = both[~np.isnan(both).any(axis=1)]
+        if len(both) < 2 or np.ptp(both, axis=0).min() == 0:
+            assert r is None
+        else:
+            assert r == pytest.approx(np.corrcoef(both.T)[0, 1], abs=2e-6)
+        assert r == got[key, b, a]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("MapInArrow")  # pairs are made of sums, not of rows
+
+
 def test_approximate_quartiles_equal_exact_below_one_hundred_values(spark):
     rows = [(float(v),) for v in np.random.default_rng(3).normal(size=80).round(2)]
     df = spark.createDataFrame(rows, "x double").repartition(7)

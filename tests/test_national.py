@@ -42,7 +42,7 @@ def test_groups_without_keys_cover_the_whole_country(spark):
 def test_late_deliveries_give_the_table_of_one_load(spark, data_dir, out_dir, folder):
     source = str(data_dir / folder)
     report = contracts.late_contract_merge(spark, source, out_dir)
-    merged = spark.read.parquet(f"{out_dir}/current_contracts")
+    merged = spark.table("current_contracts")
     feed = spark.read.parquet(f"{source}/credit_contracts.parquet")
     whole = contracts.current_contract_rows(feed)
     assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
