@@ -8,13 +8,16 @@ candidate grid is ranked by AIC to report the best-fitting model beside them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruralcast.catalog import replace_table
 from ruralcast.functions.dates import months_after
 from ruralcast.functions.numbers import norm_cdf
 from ruralcast.operators import sarima as sm
+from ruralcast.operators.keys import join_on_keys
 from ruralcast.operators.seasonal import fit_models, sar_forecast, sar_predictions, with_residual_diagnostics
 from ruralcast.plans.diagnostics import MUNICIPALITY, adf_rows, demand_arrays, long_series, with_verdict
 from ruralcast.plans.cleaning import standardized_of
@@ -62,7 +65,11 @@ def forecast_rows(fits: DataFrame, keys: list[str], steps: int = STEPS, phi=None
 
 
 def grid_scores(arrays: DataFrame, keys: list[str], models: list[str] = sm.CANDIDATE_MODELS) -> DataFrame:
-    fits = fit_models(arrays, keys, models)
+    return score_rows(fit_models(arrays, keys, models), keys)
+
+
+def score_rows(fits: DataFrame, keys: list[str]) -> DataFrame:
+    """Likelihood, information criteria and one-step error of each fit."""
     rmse = F.sqrt(F.aggregate("errors", F.lit(0.0), lambda a, e: a + e * e) / F.col("n"))
     return fits.select(*keys, "model", "loglik", "aic", "bic", rmse.alias("rmse"), "status")
 
@@ -116,6 +123,39 @@ def fixed_fitted_rows(arrays: DataFrame, keys: list[str], phi: float, sphi: floa
                     (actual - F.col("p.fitted")).alias("residual"))
 
 
+def timeline_rows(arrays: DataFrame, fitted: DataFrame, future: DataFrame, keys: list[str]) -> DataFrame:
+    """Each series' months in one table: those observed with their ``fitted`` values, then those of ``future``."""
+    nothing = F.lit(None).cast("double")
+    history = arrays.select(*keys, F.explode(F.arrays_zip("periods", "y")).alias("r")).select(
+        *keys, F.col("r.periods").alias("Date_event"), F.col("r.y").alias("actual"))
+    observed = history.join(fitted.select(*keys, "Date_event", "fitted"), keys + ["Date_event"], "left").select(
+        *keys, "Date_event", F.lit("history").alias("kind"), "actual", "fitted", nothing.alias("forecast"))
+    return observed.unionByName(future.select(
+        *keys, "Date_event", F.lit("forecast").alias("kind"), nothing.alias("actual"), nothing.alias("fitted"), "forecast"))
+
+
+def backtest_rows(arrays: DataFrame, keys: list[str], held_out: int = STEPS, season: int = 12) -> DataFrame:
+    """Fit the default model without the last ``held_out`` months of each series, forecast these and measure the errors.
+
+    ``naive_mae`` is the error of repeating the same months of the year before; it
+    needs no fit. Series too short for the comparison have NULL there.
+    """
+    known = F.size("y") - held_out
+    cut = arrays.where(known > 0).select(*keys, F.slice("periods", 1, known).alias("periods"), F.slice("y", 1, known).alias("y"),
+                                         F.slice("y", known + 1, held_out).alias("held"),
+                                         F.when(known >= season, F.slice("y", F.greatest(known - season, F.lit(0)) + 1, held_out)).alias("year_before"))
+
+    def mean_error(guess: str, size: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.zip_with("held", guess, lambda a, b: size(a - b)), F.lit(0.0), lambda s, e: s + e) / held_out
+
+    fits = default_fits(cut.select(*keys, "periods", "y"), keys)
+    tested = join_on_keys(cut.select(*keys, "held", "year_before"), fits.drop("periods"), keys).withColumn(
+        "forecasts", F.when(F.col("status") == "ok", sar_forecast(F.col("y"), F.col("phi"), F.col("seasonal_phi"), held_out)))
+    return tested.select(*keys, "status", "phi", "seasonal_phi", "sigma2", "loglik", "forecasts",
+                         mean_error("forecasts", F.abs).alias("mae"), F.sqrt(mean_error("forecasts", lambda e: e * e)).alias("rmse"),
+                         mean_error("year_before", F.abs).alias("naive_mae"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
@@ -232,16 +272,13 @@ def forecast_timeline(spark: SparkSession, source_dir: str, phi: float = FIXED_P
                       sphi: float = FIXED_SEASONAL_PHI) -> DataFrame:
     """History, fit and forecast of every demand series on one monthly axis."""
     arrays = _demand(spark, source_dir)
-    hist = arrays.select(*MUNICIPALITY, F.posexplode(F.arrays_zip("periods", "y")).alias("i", "r")).select(
-        *MUNICIPALITY, F.col("r.periods").alias("Date_event"), F.col("r.y").alias("actual"))
-    fitted = fixed_fitted_rows(arrays, MUNICIPALITY, phi, sphi).select(*MUNICIPALITY, "Date_event", "fitted")
-    history = hist.join(fitted, MUNICIPALITY + ["Date_event"], "left").select(
-        *MUNICIPALITY, "Date_event", F.lit("history").alias("kind"), "actual", "fitted",
-        F.lit(None).cast("double").alias("forecast"))
-    future = forecast_rows(arrays, MUNICIPALITY, phi=F.lit(phi), sphi=F.lit(sphi)).select(
-        *MUNICIPALITY, "Date_event", F.lit("forecast").alias("kind"), F.lit(None).cast("double").alias("actual"),
-        F.lit(None).cast("double").alias("fitted"), "forecast")
-    return history.unionByName(future)
+    return timeline_rows(arrays, fixed_fitted_rows(arrays, MUNICIPALITY, phi, sphi),
+                         forecast_rows(arrays, MUNICIPALITY, phi=F.lit(phi), sphi=F.lit(sphi)), MUNICIPALITY)
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the default model's forecasts for the last six months, which its fit has not seen, per demand series."""
+    return backtest_rows(_demand(spark, source_dir), MUNICIPALITY)
 
 
 def residual_diagnostics_fixed(spark: SparkSession, source_dir: str, phi: float = FIXED_PHI,

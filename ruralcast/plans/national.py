@@ -1,4 +1,4 @@
-"""Cleaning and regression for the whole country: one series per measure instead of one per state."""
+"""Cleaning, regression and forecasts for the whole country: one series per measure instead of one per state."""
 
 from __future__ import annotations
 
@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruralcast.catalog import replace_table
+from ruralcast.functions.dates import months_after
 from ruralcast.operators.cleaning import clamp_outliers, iqr_fences, quartiles, zscore
 from ruralcast.operators.regression import correlation_long, error_metrics, ols_fit, ols_predict
+from ruralcast.operators.sarima import CANDIDATE_MODELS, DEFAULT_MODEL
+from ruralcast.operators.seasonal import fit_models
+from ruralcast.operators.series import acf_table, pacf_table, series_arrays
 from ruralcast.plans.cleaning import CLAMPED_MEASURES, FENCE_COLUMNS
+from ruralcast.plans.diagnostics import adf_rows, with_verdict
+from ruralcast.plans.forecast import STEPS, fit_table, fitted_diagnostics, fitted_rows, forecast_rows, rank_models, score_rows, \
+    summary_rows, timeline_rows
 from ruralcast.plans.regression import MODELS
 from ruralcast.plans.tables import PANEL_MEASURES, national_rows
 from ruralcast.session import write_step
@@ -39,6 +46,36 @@ def report_regressions(std: DataFrame, out_dir: str | None = None) -> DataFrame:
                                        "intercept", "coefficients", "mae", "mse", "rmse"), "national_regressions", out_dir, period=None)
 
 
+def report_forecast(std: DataFrame, out_dir: str | None = None, measure: str = "Qty_credit", min_length: int = 14) -> DataFrame:
+    """Diagnose one standardized measure, compare the candidate models and forecast six months with the default one.
+
+    Writes autocorrelations, candidate scores, the default model's summary and
+    residual diagnostics, and the timeline as named tables. A series that is
+    constant or shorter than ``min_length`` gets its six months without any figures.
+    """
+    key = ["variable"]
+    values = std.select(F.lit(measure).alias("variable"), "Date_event", F.col(measure).alias("value"))
+    arrays = write_step(series_arrays(values, key, "Date_event", "value", drop_nulls=True), "national-series")
+    replace_table(acf_table(arrays, key).join(pacf_table(arrays, key).withColumnRenamed("band", "pacf_band"), key + ["lag"], "full"), "national_autocorrelation", out_dir)
+    usable = arrays.where((F.size("y") >= min_length) & (F.array_min("y") < F.array_max("y")))
+    fits = write_step(fit_models(usable, key, CANDIDATE_MODELS, with_std_errors=True), "national-fits")
+    scores = replace_table(score_rows(fits, key), "national_model_scores", out_dir)
+    default = fits.where(F.col("model") == DEFAULT_MODEL).withColumns({"phi": F.col("params")[0], "seasonal_phi": F.col("params")[1]})
+    replace_table(summary_rows(default, key), "national_model_summary", out_dir)
+    replace_table(fitted_diagnostics(default, key), "national_residual_diagnostics", out_dir)
+
+    months = values.groupBy(*key).agg(F.max("Date_event").alias("last")).select(*key, F.posexplode(months_after(F.col("last"), STEPS)).alias("i", "Date_event"))
+    steps = months.select(*key, (F.col("i") + 1).cast("int").alias("step"), "Date_event")
+    ahead = forecast_rows(default.where("status = 'ok'"), key).drop("Date_event")
+    future = write_step(steps.join(ahead, key + ["step"], "left"), "national-forecast")
+    replace_table(timeline_rows(arrays, fitted_rows(default, key), future, key), "national_timeline", out_dir)
+    best = rank_models(scores.where("status = 'ok'"), key).where("chosen").select(*key, F.col("model").alias("best_model"))
+    verdict = with_verdict(adf_rows(usable, key)).select(*key, "stationary", "p_value")
+    found = future.join(verdict, key, "left").join(best, key, "left").join(fit_table(default, key), key, "left")
+    return replace_table(found.select("step", "Date_event", "stationary", "p_value", "best_model", "phi", "seasonal_phi", "sigma2", "loglik", "forecast"),
+                         "national_forecast", out_dir)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 # ---------------------------------------------------------------------------
@@ -51,3 +88,8 @@ def national_standardized_panel(spark: SparkSession, source_dir: str, out_dir: s
 def national_regression_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The regression job for the whole country."""
     return report_regressions(national_standardized_panel(spark, source_dir, out_dir), out_dir)
+
+
+def national_forecast_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The time-series job for the whole country."""
+    return report_forecast(national_standardized_panel(spark, source_dir, out_dir), out_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruralcast.catalog import replace_table
+from ruralcast.operators.cleaning import column_moments
+from ruralcast.operators.keys import join_on_keys
 from ruralcast.operators.regression import correlation_long, correlation_square, error_metrics, ols_fit, \
     ols_predict, variance_inflation
-from ruralcast.plans.cleaning import standardized_of
+from ruralcast.plans.cleaning import panel_of, standardize, standardized_of
 from ruralcast.plans.tables import PANEL_MEASURES
 from ruralcast.session import table_root, write_step
 from ruralcast.sources.raw import RawSources
@@ -69,6 +71,27 @@ def collinearity(std: DataFrame, correlations: DataFrame, fits: dict[str, DataFr
     return parts[0].unionByName(parts[1])
 
 
+def shifted_predictions(std: DataFrame, fits: DataFrame, moments: DataFrame, measure: str = "Rate_selic",
+                        shifts: tuple[float, ...] = (-1.0, 0.0, 1.0)) -> DataFrame:
+    """The value regression at each state's latest complete month, with ``measure`` moved by ``shifts`` of its own unit.
+
+    ``moments`` holds mean and deviation of the measures before standardizing:
+    they turn a shift into standard units, and the prediction back into reais.
+    """
+    target, features = MODELS["value"]
+    latest = std.dropna(subset=features).groupBy("state").agg(F.max(F.struct("Date_event", *features)).alias("at"))
+    scale = moments.groupBy("state").agg(*[F.max(F.when(F.col("variable") == v, F.col(c))).alias(name) for v, c, name in (
+        (measure, "sd", "measure_sd"), (target, "sd", "target_sd"), (target, "mean", "target_mean"))])
+    rows = join_on_keys(join_on_keys(fits.where("status = 'ok'"), latest, ["state"]), scale, ["state"]) \
+        .withColumn("shift", F.explode(F.array(*[F.lit(float(s)) for s in shifts])))
+    predicted = F.col("intercept")
+    for i, f in enumerate(features):
+        value = F.col(f"at.{f}")
+        predicted = predicted + F.col("coefficients")[i] * (value + F.col("shift") / F.col("measure_sd") if f == measure else value)
+    return rows.select("state", "shift", F.col("at.Date_event").alias("Date_event"), predicted.alias("predicted_z"),
+                       (predicted * F.col("target_sd") + F.col("target_mean")).alias("Value_credit"))
+
+
 def _std(spark: SparkSession, source_dir: str) -> DataFrame:
     return standardized_of(RawSources(spark, source_dir))
 
@@ -118,6 +141,13 @@ def collinearity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return collinearity(std, write_step(correlation_long(std, PANEL_MEASURES, ["state"]), "correlations"), _fits(std))
 
 
+def policy_rate_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's credit value in reais if the policy rate were one point lower, unchanged or one point higher."""
+    panel = panel_of(RawSources(spark, source_dir))
+    std = standardize(panel).checkpoint()
+    return shifted_predictions(std, fit_model(std, "value"), column_moments(panel, ["Value_credit", "Rate_selic"], ["state"]))
+
+
 def regression_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The regression job: writes the model table, the scored rows and the correlation matrix."""
     root = table_root(spark, out_dir)
