@@ -14,6 +14,9 @@ def block_pairs(rows: DataFrame, keys: list[str], row_id: str, capacity: int) ->
     task ever holds more than about two blocks, however large a group is. Adds
     the columns ``cell_a``, ``cell_b`` (blocks of the cell, a <= b) and ``block``
     (of the row). Groups of one row are left out, as nothing can meet there.
+
+    Spark keeps the rows of a group together after the count, and would compare
+    all its cells in one task: call :func:`spread` before grouping by cell.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     large = sizes.where(F.col("group_rows") > 1).withColumn("blocks", F.ceil(F.col("group_rows") / capacity).cast("int"))
@@ -22,3 +25,8 @@ def block_pairs(rows: DataFrame, keys: list[str], row_id: str, capacity: int) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return (dealt.withColumn("cell_a", F.least("block", "other")).withColumn("cell_b", F.greatest("block", "other"))
             .drop("other", "blocks"))
+
+
+def spread(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the cells of :func:`block_pairs` to tasks one by one, those of the same group too."""
+    return cells.repartition(*keys, "cell_a", "cell_b")

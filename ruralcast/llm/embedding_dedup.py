@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruralcast.llm.blocks import block_pairs
+from ruralcast.llm.blocks import block_pairs, spread
 from ruralcast.llm.graph import block_components, connected_components
 from ruralcast.llm.vectors import dense_rows, packed_rows, unpacked_rows
 from ruralcast.session import ship_package, write_step
@@ -94,12 +94,12 @@ def _grown(distinct: DataFrame, trees: int, leaf_rows: int, overlap: float, seed
     for size in sorted({r["size"] for r in sample}):
         own = np.array([np.frombuffer(r["vector"]) for r in sample if r["size"] == size])
         leaf = max(8, math.ceil(leaf_rows * len(sample) / max(n, 1)))
-        forest[size] = [Tree(own, leaf, overlap, rng) for _ in range(trees)]
+        forest[size] = [Tree(own, leaf, overlap / math.sqrt(size), rng) for _ in range(trees)]
     return forest
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label",
-                    threshold: float = 0.93, trees: int = 10, leaf_rows: int = 4000, overlap: float = 0.02,
+                    threshold: float = 0.93, trees: int = 10, leaf_rows: int = 4000, overlap: float = 0.16,
                     seed: int = 42) -> DataFrame:
     """Link vectors of the same group with a cosine of at least ``threshold`` and find the components.
 
@@ -112,8 +112,9 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     one count as separate vectors of the same component.
 
     ``leaf_rows`` is the size of leaf aimed at over all groups; ``overlap`` is the
-    distance from a cut, for unit vectors, within which a vector goes to both
-    sides. Copies are collapsed first. Direct links are counted exactly, within
+    distance from a cut within which a vector goes to both sides, as a share of the
+    spread that random unit vectors of that length have along a line, so that longer
+    vectors get no more leaves. Copies are collapsed first. Direct links are counted exactly, within
     components, once the forest has found what belongs together.
     """
     spark = vectors.sparkSession
@@ -157,8 +158,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     named = distinct.join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
         .withColumn("component", F.coalesce("component", "rep"))
-    partial = block_pairs(named, ["part", "component"], "rep", BLOCK_ROWS) \
-        .select("part", "component", "cell_a", "cell_b", "block", "rep", "copies", "vector") \
+    cells = block_pairs(named, ["part", "component"], "rep", BLOCK_ROWS)
+    partial = spread(cells.select("part", "component", "cell_a", "cell_b", "block", "rep", "copies", "vector"), ["part", "component"]) \
         .groupBy("part", "component", "cell_a", "cell_b") \
         .applyInArrow(counted, "rep long, part struct<label: string, size: long>, links long")
     totals = partial.groupBy("part", "rep").agg(F.sum("links").alias("links"))

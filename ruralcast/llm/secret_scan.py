@@ -45,8 +45,9 @@ _DECLARED = re.compile(r"""\b(?:var|const)[ \t]+([A-Za-z_][A-Za-z0-9_]*)[ \t]+[A
 #: An unquoted value ends at a space, or where the next setting on the line begins.
 _BARE = re.compile(r"""(?:[^\s&?,;]|[&?,;](?!["']?[A-Za-z0-9_.-]+["']?[:=]))*+""")
 _LINE_END = re.compile(r"[ \t]*(?:[ \t](?:#|;|//)[^\n]*)?(?:\r?\n|\Z)")
-#: Values that stand for something else: calls and elements, variables and templates.
-_EXPRESSION = re.compile(r"[A-Za-z_][A-Za-z0-9_.:>-]*(?:\([^\n]{0,500}?\)|\[[^\n]{0,500}?\])|\$\{|\$\(|\$[A-Za-z_]\w*$|\{\{|<[^>\n]*>$|%\(")
+#: Values that stand for something else: variables and templates; calls and elements, if their bracket is closed on the line.
+_EXPRESSION = re.compile(r"\$\{|\$\(|\$[A-Za-z_]\w*$|\{\{|<[^>\n]*>$|%\(")
+_CALL = re.compile(r"[A-Za-z_][A-Za-z0-9_.:>-]*([(\[])")
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -99,15 +100,25 @@ def _target(text: str, at: int) -> str | None:
         reach *= 2
 
 
+def _stretch(text: str, at: int) -> int:
+    """Where the stretch before ``at`` begins that holds no line end, operator or double quote, however long it is."""
+    reach = 64
+    while True:
+        start = max(0, at - reach)
+        last = max(text.rfind(c, start, at) for c in '\n:="')
+        if last >= 0 or start == 0:
+            return last + 1
+        reach *= 2
+
+
 def _typed_target(text: str, at: int) -> str | None:
     """The name whose type ends before the ``=`` at ``at``, if there is one on that line."""
     if text[at] != "=":
         return None
-    first = max(0, at - 256)
-    colon = text.rfind(":", first, at)
-    if colon > 0 and _TYPE.fullmatch(text, colon + 1, at):
-        return _target(text, colon - (text[colon - 1] in "?!"))
-    before = text[max(first, text.rfind("\n", first, at)):at]
+    first = _stretch(text, at)
+    if first > 1 and text[first - 1] == ":" and _TYPE.fullmatch(text, first, at):
+        return _target(text, first - 1 - (text[first - 2] in "?!"))
+    before = text[first:at]
     m = _DECLARED.search(before) if "var" in before or "const" in before else None
     return m[1] if m else None
 
@@ -122,23 +133,46 @@ def _reads_as_name(text: str, start: int, end: int, operator: int) -> bool:
         return False
     if not _LINE_END.match(text, end):
         return True
-    line = text[text.rfind("\n", max(0, operator - 256), operator) + 1:operator]
+    first = _stretch(text, operator)
+    line = text[first:operator] if first == 0 or text[first - 1] == "\n" else ""  # else the name does not begin its line
     if text[operator] == "=":  # NAME=value
         return start != operator + 1 or not re.fullmatch(r"(?:export |set )?[A-Za-z_][A-Za-z0-9_.-]*", line)
     return value != value.lower() or not re.fullmatch(r"[ \t]*(?:- )?[A-Za-z_][A-Za-z0-9_.-]*", line)
 
 
-def _bare_value(text: str, start: int, stop: int, operator: int) -> tuple[int, int] | None:
+class _Ahead(dict):
+    """The next place of a character from a position on; positions only grow, so the text is read once for each character."""
+
+    def __init__(self, text: str):
+        super().__init__()
+        self.text = text
+
+    def find(self, char: str, at: int) -> int:
+        if self.get(char, -1) < at:
+            found = self.text.find(char, at)
+            self[char] = found if found >= 0 else len(self.text)
+        return self[char]
+
+
+def _is_call(ahead: _Ahead, start: int) -> bool:
+    m = _CALL.match(ahead.text, start)
+    if not m:
+        return False
+    closed = ahead.find(")" if m[1] == "(" else "]", m.end())
+    return closed < len(ahead.text) and closed < ahead.find("\n", m.end())
+
+
+def _bare_value(ahead: _Ahead, start: int, stop: int, operator: int) -> tuple[int, int] | None:
     """The unquoted literal from ``start`` to ``stop``, unless source code or prose would go on there.
 
     With spaces around the operator the value must fill its line, up to a comment;
     ``NAME=value`` ends at the first space, as in a shell.
     """
-    end = stop
+    text, end = ahead.text, stop
     while end > start and text[end - 1] in ",;\"')}]":
         end -= 1
     closed = end < stop or text[stop:stop + 1] in ("&", "?", ",", ";") or start == operator + 1 and text[operator] == "="
-    if end == start or not (closed or _LINE_END.match(text, stop)) or _EXPRESSION.match(text, start):
+    if end == start or not (closed or _LINE_END.match(text, stop)) or _EXPRESSION.match(text, start) or _is_call(ahead, start):
         return None
     return None if _reads_as_name(text, start, end, operator) else (start, end)
 
@@ -149,6 +183,7 @@ def assigned_literals(text: str) -> list[Span]:
         return []
     literals: dict[str, tuple[int, int]] = {}  # by name, as last assigned
     scores: dict[tuple[int, int], float] = {}
+    ahead = _Ahead(text)
     stop = covered = 0  # ends of the last unquoted run, and of the last secret in one
     for m in _VALUE.finditer(text):
         names = [n for n in (_target(text, m.start()), _typed_target(text, m.start())) if n is not None]
@@ -160,7 +195,7 @@ def assigned_literals(text: str) -> list[Span]:
             start = m.start(3) if group else m.end()
             if start >= stop:
                 stop = _BARE.match(text, start).end()
-            where = _bare_value(text, start, stop, m.start())
+            where = _bare_value(ahead, start, stop, m.start())
         for name in names:
             if where is None:
                 literals.pop(name, None)

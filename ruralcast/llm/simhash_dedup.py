@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ruralcast.llm.blocks import block_pairs
+from ruralcast.llm.blocks import block_pairs, spread
 from ruralcast.llm.graph import block_components, connected_components
 from ruralcast.session import ship_package, write_step
 
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     shared = block_pairs(distinct.select("fingerprint").mapInArrow(keyed, "search_key long, fingerprint long"),
                          ["search_key"], "fingerprint", 2048)
-    links = shared.select("search_key", "cell_a", "cell_b", "fingerprint") \
+    links = spread(shared.select("search_key", "cell_a", "cell_b", "fingerprint"), ["search_key"]) \
         .groupBy("search_key", "cell_a", "cell_b").applyInArrow(linked, "u long, v long").distinct()
     # Components are named by fingerprint; their smallest document id follows.
     groups = connected_components(links)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ruralcast.llm import embedding_dedup, inner_product_search
+from ruralcast.llm import blocks, embedding_dedup, inner_product_search
 from ruralcast.llm.graph import connected_components
 
 SCHEMA = "vec_id long, embedding array<double>, label int, id string, component string"
@@ -45,6 +45,33 @@ def test_links_match_brute_force(spark, monkeypatch, block_rows):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (sum(a == i for a, _ in links), low, low == i)
 
 
+@pytest.mark.parametrize("size", [16, 96])
+def test_trees_of_many_levels_part_no_links(spark, size):
+    rng = np.random.default_rng(size)
+    x = rng.standard_normal((1500, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((1500, size))
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = 0.94 * x + np.sqrt(1 - 0.94 ** 2) * aside  # just above the threshold
+    rows = [(i, v.tolist(), 0, "x", None) for i, v in enumerate(np.concatenate([x, partners]))]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA), leaf_rows=60)
+    assert found.where((F.col("vec_id") >= 1500) & (F.col("component_id") < 1500)).count() >= 0.995 * 1500
+
+
+def test_cells_of_one_group_are_compared_in_several_tasks(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cells = blocks.spread(blocks.block_pairs(spark.range(400).select("id", F.lit(7).alias("key")), ["key"], "id", 50), ["key"])
+        # Grouping by cell adds no other shuffle, so the comparison runs where the rows are.
+        grouped = cells.groupBy("key", "cell_a", "cell_b").count().withColumn("task", F.spark_partition_id())
+        assert grouped.count() == 36 and grouped.select("task").distinct().count() > 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(inner_product_search, "BUCKET_ROWS", 30)
     rows = [(i, [v * (1 + i % 7) for v in e] if e and None not in e else e, *rest) for i, e, *rest in _rows()]
