@@ -29,8 +29,6 @@ from ruralcast.session import ship_package, write_step
 TREE_BYTES = 4_000_000
 LEAF_ROWS = 64
 QUERY_ROWS = 512
-#: Packs of queries that meet a tree in one cell of the join.
-CELL_PACKS = 4
 _ANY = 1 << 62
 
 
@@ -179,9 +177,14 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for c in columns], _PACK)
 
 
-def _best_matches(queries: DataFrame, trees: DataFrame, n_trees: int, k: int, same_label: bool) -> DataFrame:
-    """The ``k`` best rows over all trees for each query, numbered by ``rank``."""
+def _best_matches(queries: DataFrame, trees: DataFrame, k: int, same_label: bool) -> DataFrame:
+    """The ``k`` best rows over all trees for each query, numbered by ``rank``.
+
+    Every pack of queries meets every tree of its vector length. Tasks read both
+    from their files, so neither is copied to the driver or multiplied in a shuffle.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, np.ndarray] = {}  # by pack, the k best scores in the trees that this task has searched
         for batch in batches:
             for n in range(batch.num_rows):
                 r = {c: batch[c][n].as_py() for c in batch.schema.names}
@@ -191,7 +194,12 @@ def _best_matches(queries: DataFrame, trees: DataFrame, n_trees: int, k: int, sa
                                  np.frombuffer(r["first"], "<i8"), np.frombuffer(r["last"], "<i8"), np.frombuffer(r["leaf"], bool))
                 rows, asked = (np.frombuffer(r[c], "<i8").reshape(-1, size) for c in ("vectors", "q_vectors"))
                 own = [np.frombuffer(r[f"q_{c}"], "<i8") for c in ("ids", "labels", "lows", "highs", "positives", "totals")]
-                query, found, score = descend(tree, rows, ids, labels, Queries(own[0], own[1], asked, own[2], own[3]), k, same_label)
+                known = best.get(r["pack"], np.full((len(asked), k), -_ANY))
+                low = np.maximum(own[2], known.min(axis=1))
+                query, found, score = descend(tree, rows, ids, labels, Queries(own[0], own[1], asked, low, own[3]), k, same_label)
+                new = np.full((len(asked), k), -_ANY)
+                new[query, np.arange(len(query)) - np.searchsorted(query, query)] = score
+                best[r["pack"]] = np.partition(np.concatenate([known, new], axis=1), k, axis=1)[:, k:]
                 if len(query):
                     yield pa.record_batch([pa.array(c) for c in (own[0][query], own[4][query], own[5][query], found, score)],
                                           ["anchor_id", "positive_id", "positive_score", "id", "score"])
@@ -199,18 +207,8 @@ def _best_matches(queries: DataFrame, trees: DataFrame, n_trees: int, k: int, sa
     queries = write_step(queries, "queries")
     packs = write_step(queries.repartition(max(1, -(-queries.count() // (2 * QUERY_ROWS))), "id", "positive_id").mapInArrow(_packs, "size long, " + ", ".join(f"{c} binary" for c in _PACK[1:]))
                        .withColumn("pack", F.monotonically_increasing_id()), "query-packs")
-    tree_cells, pack_cells = n_trees, -(-packs.count() // CELL_PACKS)
-    if not tree_cells or not pack_cells:
-        return queries.sparkSession.createDataFrame([], "anchor_id long, positive_id long, positive_score long, id long, score long, rank int")
-
-    def dealt(df: DataFrame, number: str, own: str, cells: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64(number), F.lit(cells)).cast("int")) \
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).drop(number)
-
-    asked = dealt(packs, "pack", "pack_cell", pack_cells, "tree_cell", tree_cells)
-    asked = asked.select("size", "tree_cell", "pack_cell", *[F.col(c).alias(f"q_{c}") for c in _PACK[1:]])
-    grown = dealt(trees, "tree", "tree_cell", tree_cells, "pack_cell", pack_cells)
-    found = asked.join(grown, ["size", "tree_cell", "pack_cell"]).drop("tree_cell", "pack_cell") \
+    asked = packs.select(F.col("size").alias("q_size"), "pack", *[F.col(c).alias(f"q_{c}") for c in _PACK[1:]])
+    found = trees.join(asked.hint("shuffle_replicate_nl"), F.col("size") == F.col("q_size")) \
         .mapInArrow(search, "anchor_id long, positive_id long, positive_score long, id long, score long")
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -254,19 +252,18 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
     # Vectors of similar length share a tree, which keeps the added coordinate small.
     parts = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) * 8 // TREE_BYTES))
     trees = write_step(rows.repartitionByRange(parts, "size", F.desc("square"), "id").sortWithinPartitions("size", F.desc("square"), "id")
-                       .mapInArrow(_grow, "size long, " + ", ".join(f"{c} binary" for c in _TREE[1:]))
-                       .withColumn("tree", F.monotonically_increasing_id()), "cover-trees")
-    n_trees = trees.count()
+                       .mapInArrow(_grow, "size long, " + ", ".join(f"{c} binary" for c in _TREE[1:])), "cover-trees")
 
     anchors = rows.where("asks").select("id", "label", "size", "vector")
     anywhere = anchors.select("*", F.lit(0).cast("long").alias("positive_id"), F.lit(-_ANY).alias("low"), F.lit(_ANY).alias("high"),
                               F.lit(0).cast("long").alias("positive_score"))
-    best = write_step(_best_matches(anywhere, trees, n_trees, positives, True)
+    best = write_step(_best_matches(anywhere, trees, positives, True)
                       .select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")), "positives")
     total = F.col("positive_score")
-    windows = anchors.join(best.withColumnRenamed("anchor_id", "id"), "id").select(
+    # Files of vectors can be far smaller than the vectors, so Spark must not judge by them what it may broadcast.
+    windows = anchors.join(best.withColumnRenamed("anchor_id", "id").hint("merge"), "id").select(
         "id", "label", "size", "vector", "positive_id", F.ceil(total * least_percent / 100).alias("low"),
         F.floor(total * most_percent / 100).alias("high"), "positive_score").where("low <= high")
-    return _best_matches(windows, trees, n_trees, negatives, False).select(
+    return _best_matches(windows, trees, negatives, False).select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"))

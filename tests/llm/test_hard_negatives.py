@@ -71,3 +71,9 @@ def test_repeated_ids_and_empty_tables(spark):
     assert [tuple(r) for r in found.collect()] == [(0, 1, 1, 2, 65536, 32768)]
     assert hard_negatives.mine(vectors.limit(0), F.lit(True)).count() == 0
     assert hard_negatives.mine(vectors, F.lit(False)).count() == 0
+
+
+def test_vectors_are_not_broadcast(spark, capsys):
+    hard_negatives.mine(spark.createDataFrame(_rows(), SCHEMA), F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Broadcast" not in plan
