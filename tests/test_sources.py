@@ -61,6 +61,17 @@ def test_stored_responses_give_the_observations_of_a_range(spark, data_dir):
     assert read.where("series_id = -1").count() == 0
 
 
+def test_many_requests_share_tasks(spark):
+    ids = [1000 * i for i in range(300)]
+    payloads = spark.createDataFrame([(i + y, i, f"01/01/{y}", f"31/12/{y}", 200, f"[{i}]") for i in ids for y in (2022, 2023)],
+                                     "fetch_id long, series_id long, window_start string, window_end string, http_status int, payload string") \
+        .withColumn("requested_at", F.lit("2024-01-01").cast("timestamp"))
+    read = scan_series_api(spark, store_responses(payloads), ids[1:], date(2022, 1, 1), date(2023, 12, 31))
+    assert 200 < read.rdd.getNumPartitions() <= 256
+    rows = [(r["fetch_id"], r["series_id"], r["year"], r["payload"]) for r in read.collect()]
+    assert sorted(rows) == sorted((i + y, i, y, f"[{i}]") for i in ids[1:] for y in (2022, 2023))
+
+
 def test_address_of_each_request(spark, tmp_path):
     (tmp_path / "7").mkdir()
     (tmp_path / "7" / "answer.json").write_text('[{"data": "01/02/2023", "valor": "1.25"}]')
