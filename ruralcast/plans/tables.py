@@ -57,13 +57,30 @@ def credit_rate(src: RawSources) -> DataFrame:
     return measure_values(ser.observations(payloads), src("series_catalog"), "Rate_credit")
 
 
-def demand_table(src: RawSources) -> DataFrame:
-    demand = con.demand_contracts(src("credit_contracts"), src("municipalities"))
-    base = con.monthly_by_state(demand).select(
+def state_demand(src: RawSources) -> DataFrame:
+    """Count and exact total of demand contracts per state and month."""
+    return con.monthly_by_state(con.demand_contracts(src("credit_contracts"), src("municipalities")))
+
+
+def rate_and_certificates(src: RawSources) -> tuple[DataFrame, DataFrame]:
+    """What stands beside the demand: the credit rate by month, and certificates per state and month."""
+    certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues")), ["state"]).drop("n_issues")
+    return credit_rate(src), certs
+
+
+def demand_table(src: RawSources, demand: DataFrame | None = None,
+                 beside: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Credit demand per state and month with the credit rate and certificates.
+
+    A job that has the results of :func:`state_demand` or :func:`rate_and_certificates`
+    already passes them, so they are not computed again.
+    """
+    demand = state_demand(src) if demand is None else demand
+    base = demand.select(
         "state", "Date_event", F.col("Qty_credit").cast("double").alias("Qty_credit"),
         F.col("Value_credit").cast("double").alias("Value_credit"))
-    certs = cert.monthly_certificates(cert.certificate_rows(src("certificate_issues")), ["state"]).drop("n_issues")
-    out = left_join_all(base, [(credit_rate(src), ["Date_event"]), (certs, PANEL_KEYS)])
+    rate, certs = rate_and_certificates(src) if beside is None else beside
+    out = left_join_all(base, [(rate, ["Date_event"]), (certs, PANEL_KEYS)])
     return out.select(*PANEL_KEYS, *DEMAND_MEASURES)
 
 

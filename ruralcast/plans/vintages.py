@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ruralcast.catalog import replace_months, replace_table
 from ruralcast.functions.dates import STUDY_END, STUDY_START, in_study_period, month_start
 from ruralcast.plans import contracts as con
-from ruralcast.plans.tables import DEMAND_MEASURES, PANEL_KEYS, demand_table
+from ruralcast.plans.tables import DEMAND_MEASURES, PANEL_KEYS, demand_table, rate_and_certificates, state_demand
 from ruralcast.session import bounded_broadcast, write_step
 from ruralcast.sources.raw import RawSources
 
@@ -63,7 +63,8 @@ def vintage_rows(changes: DataFrame, latest: DataFrame, last: date = STUDY_END)
 
 
 def monthly_totals(demand: DataFrame, suffix: str) -> DataFrame:
-    return demand.groupBy("Date_event").agg(F.count("*").alias(f"Qty_{suffix}"), F.sum("amount").cast("decimal(28,2)").alias(f"Value_{suffix}"))
+    """Contracts and exact amounts of all states by month, from those of each state."""
+    return demand.groupBy("Date_event").agg(F.sum("Qty_credit").alias(f"Qty_{suffix}"), F.sum("Value_credit").cast("decimal(28,2)").alias(f"Value_{suffix}"))
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -98,11 +99,14 @@ def credit_demand_update(spark: SparkSession, source_dir: str, out_dir: str | No
     """
     src = RawSources(spark, source_dir)
     early = _loads(src, F.coalesce(F.col("loaded_at") < F.lit(first_load_end), F.lit(False)))
-    before = replace_table(demand_table(early), name, out_dir, by_month=True)
-    after = write_step(demand_table(src), "credit-demand-after")
+    # Each load is counted once, for the table and for the report; the other tables are the same for both.
+    demand = {when: write_step(state_demand(load), f"demand-{when}") for when, load in (("before", early), ("after", src))}
+    rate, certificates = rate_and_certificates(src)
+    beside = write_step(rate, "credit-rate"), write_step(certificates, "certificates")
+    before = replace_table(demand_table(early, demand["before"], beside), name, out_dir, by_month=True)
+    after = write_step(demand_table(src, demand["after"], beside), "credit-demand-after")
     months = write_step(changed_rows(before, after).groupBy("Date_event").agg(F.count("*").alias("n_states")), "changed-months")
-    totals = [monthly_totals(con.demand_contracts(s("credit_contracts"), s("municipalities")), suffix)
-              for s, suffix in ((early, "before"), (src, "after"))]
+    totals = [monthly_totals(counted, when) for when, counted in demand.items()]
     report = write_step(months.join(totals[0], "Date_event", "left").join(totals[1], "Date_event", "left").select(
         "Date_event", "n_states", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("Qty_before", "Qty_after")],
         "Value_before", "Value_after"), "demand-update")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -10,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ruralcast.operators.cleaning import flag_outliers
-from ruralcast.plans import tables
+from ruralcast.plans import tables, vintages
 from ruralcast.plans.diagnostics import long_series
-from ruralcast.sources.raw import RAW_SCHEMAS
+from ruralcast.sources.raw import RAW_SCHEMAS, RawSources
 
 JAN, FEB, MAR = (date(2022, m, 1) for m in (1, 2, 3))
 LOADED = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -77,6 +78,29 @@ def test_demand_table(source):
         ("GO", MAR): (2.0, 2.25, None, None, None)}
 
 
+def test_update_reads_each_load_once(spark, out_dir, monkeypatch):
+    late = lambda row, at=datetime(2025, 2, 1, tzinfo=timezone.utc): (*row[:10], at, None)
+    raw = RAW | {"municipalities": [*RAW["municipalities"], (4, "D", None, None, None)], "credit_contracts": [
+        *RAW["credit_contracts"],
+        late(_contract(1, 1, date(2022, 1, 9), "10.50", revision=2, status="cancelled")),
+        late(_contract(2, 2, date(2022, 1, 31), "4.00", revision=3, status="cancelled")),  # January has no demand left
+        late(_contract(8, 1, date(2022, 2, 3), None), None),  # neither amount nor load time
+        late(_contract(9, 4, date(2022, 4, 3), "5.00")), late(_contract(9, 4, date(2022, 4, 3), "5.00")),  # in no known state
+        late(_contract(10, 3, date(2022, 4, 3), "1.25"))]}
+    folder = f"{out_dir}/late-demand"
+    for name, rows in raw.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    written = []
+    for f in ("write_step", "replace_table"):
+        monkeypatch.setattr(vintages, f, lambda df, *a, _write=getattr(vintages, f), **k: written.append(df) or _write(df, *a, **k))
+    report = vintages.credit_demand_update(spark, folder, out_dir, name="late_demand")
+    assert _rows(report, 1) == {
+        (JAN,): (1, 2, 0, Decimal("14.50"), None), (FEB,): (1, 0, 1, None, None), (date(2022, 4, 1),): (2, 0, 2, None, Decimal("6.25"))}
+    assert _rows(spark.table("late_demand"), 2) == _rows(tables.demand_table(RawSources(spark, folder)), 2)
+    reads = Counter(name for df in written for name in raw if any(f"/{name}.parquet/" in file for file in df.inputFiles()))
+    assert (reads["credit_contracts"], reads["series_payloads"], reads["certificate_issues"]) == (2, 1, 1)
+
+
 def test_factor_table(source):
     assert _rows(tables.factor_table(source), 2) == {
         ("MT", JAN): (95.0, 100.0, 200.0, 300.0, 6.0, 20.0, 950.0, 20.0),  # the first of two lines, and distinct readings
