contract_revision_history: shuffle the deliveries once

Symptom: Every delivery was shuffled twice with all its columns, once to combine copies and once to number the deliveries of a contract.
Evidence: On 0.09 GB, 462 MB were shuffled and the rows sorted three times; tasks took 905 seconds a GB, of which 318 were CPU time in the JVM.
Fix: The feed is dealt out by contract first, which serves both steps. A count of the rows each partition would get comes before; it reads one column and moves almost nothing. If one contract or delivery fills much of the feed, copies are combined before the shuffle as until now, because dealing such a feed out first raised a task's peak memory from 117 to 184 MB in a trial.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 525 -> 461 s, shuffle 4.73 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.13 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 2223 -> 1898 s, shuffle 28.51 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 6.75 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 497 -> 468 s, shuffle 4.71 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.13 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -246,6 +246,19 @@ def complete_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand_calendar(RawSources(spark, source_dir))
 
 
+def dealt_by_contract(contracts: DataFrame) -> DataFrame:
+    """The feed with each contract in one partition, if no partition gets a quarter more rows than the mean.
+
+    What is then grouped or numbered within contracts needs no further shuffle.
+    A contract or delivery that fills much of the feed would overload one task;
+    such a feed stays as it is, so that copies are combined before they are shuffled.
+    """
+    n = int(contracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = contracts.groupBy(F.pmod(F.hash("contract_id"), F.lit(n))).count()
+    most, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return contracts.repartition("contract_id") if total and most * n <= 1.25 * total else contracts
+
+
 def revision_history(contracts: DataFrame) -> DataFrame:
     """Every distinct delivery of a contract, numbered by revision and load time, with the last marked as current.
 
@@ -253,7 +266,7 @@ def revision_history(contracts: DataFrame) -> DataFrame:
     """
     keys = ["contract_id", "revision", "loaded_at"]
     rest = ["municipality_id", "signed_on", "product", "program", "purpose", "amount", "rate_pct", "status", "remarks"]
-    distinct = contracts.groupBy(*keys).agg(F.count("*").alias("n_copies"), F.first(F.struct(*rest)).alias("row"))
+    distinct = dealt_by_contract(contracts).groupBy(*keys).agg(F.count("*").alias("n_copies"), F.first(F.struct(*rest)).alias("row"))
     in_order = Window.partitionBy("contract_id").orderBy("revision", "loaded_at")
     return distinct.select("contract_id", F.row_number().over(in_order).alias("seq"), "revision", "loaded_at",
                            F.lead("revision").over(in_order).isNull().alias("is_current"), "n_copies", "row.*")

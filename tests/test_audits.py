@@ -30,6 +30,21 @@ def test_last_revision_is_current(spark, data_dir, out_dir):
     assert last.join(copies, "contract_id").exceptAll(expected).count() == 0 and last.count() == current.count()
 
 
+@pytest.mark.parametrize("copies, shuffles", [(2, 1), (9000, 2)])
+def test_history_is_shuffled_once_unless_one_delivery_fills_the_feed(spark, copies, shuffles):
+    rest = {"municipality_id": "int", "signed_on": "date", "product": "string", "program": "string", "purpose": "string",
+            "amount": "decimal(18,2)", "rate_pct": "double", "status": "string", "remarks": "string"}
+    one = spark.range(20000).selectExpr("nullif(id, 0) contract_id", "1 revision", "timestamp_seconds(id) loaded_at")
+    more = spark.range(copies).selectExpr("7L contract_id", "cast(null as int) revision", "timestamp_seconds(5) loaded_at")
+    feed = one.union(more).withColumns({c: F.lit(None).cast(kind) for c, kind in rest.items()})
+    history = contracts.revision_history(feed)
+    found = {tuple(r) for r in history.where("contract_id is null or contract_id = 7")
+             .select("contract_id", "seq", "revision", "is_current", "n_copies").collect()}
+    assert found == {(None, 1, 1, True, 1), (7, 1, None, False, copies), (7, 2, 1, True, 1)} and history.count() == 20001
+    plan = contracts.revision_history(feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles
+
+
 def test_constant_fractions_have_no_autocorrelation(spark):
     arrays = ops.with_centred(spark.createDataFrame([([-0.12] * 36,)], "y array<double>"))
     assert arrays.select(ops.acf_array(F.col("_c"), F.col("_den"), 3).alias("a")).first()["a"] is None
